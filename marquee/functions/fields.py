@@ -39,7 +39,7 @@ def split_fields(line: Column | str, separator: str) -> Column:
 
 
 def field_count(fields: Column | str) -> Column:
-    """Number of fields that count toward the width rule."""
+    """Number of fields in a split field array."""
     return F.size(_col(fields))
 
 
