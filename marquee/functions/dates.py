@@ -26,7 +26,7 @@ def strict_date(text: Column | str) -> Column:
     text = _col(text)
     return F.when(
         text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
-        F.try_to_date(text, F.lit("yyyy-MM-dd")),
+        F.try_to_date(text, "yyyy-MM-dd"),
     )
 
 

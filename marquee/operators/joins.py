@@ -43,11 +43,12 @@ def bounded_join(
     shuffled.  Otherwise ``small`` is replicated over ``salts`` salt values
     and each row of ``large`` takes the salt of a hash of ``salt_by`` (all of
     its columns by default), which splits any hot key of ``large`` over
-    ``salts`` tasks.  Only inner and left-semi joins are allowed, because
-    salting replicates the small side.
+    ``salts`` tasks.  Each row of ``large`` meets every replica of a matching
+    ``small`` row exactly once, so inner, left outer (``large`` preserved),
+    left-semi and left-anti joins keep their meaning.
     """
-    if how not in ("inner", "left_semi"):
-        raise ValueError(f"bounded_join supports inner and left_semi joins, not {how!r}")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"bounded_join keeps the large side on the left; {how!r} is not allowed")
     if persist_small:
         small = small.persist(StorageLevel.MEMORY_AND_DISK)
     on = list(on)
