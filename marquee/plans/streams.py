@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.plans.incremental import SegmentMembership
 from marquee.plans.workspace import run_dir
 from marquee.sources import lines as src
+from marquee.streaming import audit as audit_stream
 from marquee.streaming import segments as seg_stream
 from marquee.streaming.segments import SegmentStream
 
@@ -57,3 +59,23 @@ def streamed_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     tab, pipe = _feeds(spark, base_dir)
     seg_stream.start_quarantine_stream(tab, pipe, job).awaitTermination()
     return spark.read.schema(REJECTED_SCHEMA).parquet(job.quarantine)
+
+
+def streamed_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-file delivery audit maintained by streams over the landed lines."""
+    root = run_dir(spark, "stream_delivery_audit")
+    tab, pipe = _feeds(spark, base_dir)
+    for query in audit_stream.start_audit_streams(tab, pipe, root):
+        query.awaitTermination()
+    return audit_stream.read_audit(spark, root)
+
+
+def upserted_membership(spark: SparkSession, base_dir: str, days_per_step: int = 31) -> DataFrame:
+    """Merge all delivery days into a new membership table, a month per catch-up step."""
+    table = SegmentMembership(
+        spark, run_dir(spark, "segment_membership"), src.read_landed(spark, base_dir, "catalog")
+    )
+    tab = src.read_landed(spark, base_dir, "a")
+    pipe = src.read_landed(spark, base_dir, "b")
+    table.merge_pending(tab, pipe, days_per_step=days_per_step)
+    return table.membership()
