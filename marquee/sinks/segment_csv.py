@@ -27,7 +27,9 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "nullValue": "",
 }
-_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": None, "mode": "FAILFAST"}
+# Ids are never null, so the reader's null marker is a character no text line
+# holds; an empty quoted field then reads back as an empty id.
+_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0000", "mode": "FAILFAST"}
 
 
 def write_segments(
