@@ -21,8 +21,13 @@ DEFAULT_SALTS = 16
 
 
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
-    """True when ``df`` has at most ``bound`` rows (stops counting past the bound)."""
-    return df.limit(bound + 1).count() <= bound
+    """True when ``df`` has at most ``bound`` rows.
+
+    One full count: the side is persisted and needed in full by either join
+    strategy, so counting it also fills the cache in a single job (a limited
+    count would scan it in several growing rounds).
+    """
+    return df.count() <= bound
 
 
 def bounded_join(
