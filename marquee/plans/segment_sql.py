@@ -268,3 +268,148 @@ SELECT left_segment, right_segment, common, either,
        CASE WHEN either > 0 THEN common / either END AS jaccard
 FROM counts
 """
+
+# ---- audits and audience reports ---------------------------------------------------
+
+LANDED_LINES_SQL = SEGMENT_INPUTS_SQL + """
+, landed AS (
+  SELECT 'a' AS feed, src_file, line_no, received_at, line, len(f) >= 7 AS kept,
+         regexp_replace(line, '\\r$', '') = 'device' || chr(9) || 'type' || chr(9) || 'date'
+           || chr(9) || 'daytype' || chr(9) || 'name' || chr(9) || 'city' || chr(9) || 'state'
+           AS header
+  FROM a_split
+  UNION ALL
+  SELECT 'b', src_file, line_no, received_at, line, len(f) >= 14,
+         regexp_replace(line, '\\r$', '')
+           = 'device|date|daytype|hour|lat|lon|name|category|dwell|zip|city|state|country|os'
+  FROM b_split
+)
+"""
+
+DELIVERY_LOAD_AUDIT_SQL = LANDED_LINES_SQL + """
+SELECT feed, src_file, count(*) AS landed_lines, count(DISTINCT line_no) AS distinct_lines,
+       count(*) FILTER (WHERE kept) AS kept_lines, count(*) FILTER (WHERE NOT kept) AS rejected_lines,
+       count(DISTINCT received_at) + max(CASE WHEN received_at IS NULL THEN 1 ELSE 0 END) AS loads,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       count(*) FILTER (WHERE header) AS header_lines
+FROM landed GROUP BY feed, src_file
+"""
+
+DEDUP_LANDED_LINES_SQL = LANDED_LINES_SQL + """
+SELECT feed, src_file, line_no, min(received_at) AS received_at,
+       arg_min(line, coalesce(received_at, TIMESTAMPTZ '9999-12-31 00:00:00+00')) AS line
+FROM landed GROUP BY feed, src_file, line_no
+"""
+
+REDELIVERED_FILES_SQL = LANDED_LINES_SQL + """
+, copies AS (
+  SELECT feed, src_file, max(n) AS loads FROM (
+    SELECT feed, src_file, line_no, count(*) AS n FROM landed GROUP BY ALL) GROUP BY ALL
+), times AS (
+  SELECT feed, src_file, count(DISTINCT received_at) AS landings,
+         min(received_at) AS first_received, max(received_at) AS last_received
+  FROM landed GROUP BY ALL
+)
+SELECT c.feed, c.src_file, loads, first_received, last_received,
+       (epoch_us(last_received) - epoch_us(first_received)) / 3.6e9 AS gap_hours
+FROM copies c JOIN times t USING (feed, src_file)
+WHERE landings >= 2 OR loads >= 2
+"""
+
+DATED_VISITS_SQL = SEGMENT_INPUTS_SQL + """
+, dated AS (
+  SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN TRY_CAST(date AS DATE) END AS visit_date
+  FROM visits
+), dated_matched AS (
+  SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN TRY_CAST(date AS DATE) END AS visit_date
+  FROM matched
+)
+"""
+
+VISIT_DATE_QUALITY_SQL = DATED_VISITS_SQL + """
+SELECT feed, CASE WHEN visit_date IS NULL THEN 'invalid'
+                  WHEN visit_date BETWEEN DATE '2025-03-01' AND DATE '2025-08-31' THEN 'in_span'
+                  ELSE 'out_of_span' END AS quality,
+       count(*) AS rows, count(DISTINCT device) AS devices
+FROM dated GROUP BY ALL
+"""
+
+DEVICE_FIRST_SEEN_SQL = DATED_VISITS_SQL + """
+SELECT feed, device, min(visit_date) AS first_visit, min(received_at) AS first_received,
+       count(*) AS visits
+FROM dated GROUP BY feed, device
+"""
+
+FEED_DAILY_VOLUME_SQL = DATED_VISITS_SQL + """
+SELECT feed, visit_date, count(*) AS visits, count(DISTINCT device) AS devices,
+       count(DISTINCT (name, city, state)) AS venues
+FROM dated WHERE visit_date IS NOT NULL GROUP BY feed, visit_date
+"""
+
+CATALOG_DUPLICATE_VENUES_SQL = SEGMENT_INPUTS_SQL + """
+SELECT lower(city) || ' ' || lower(state) AS block, lower(name) AS name_lower, count(*) AS copies,
+       list_sort(list(line_no)) AS line_nos,
+       list_sort(list(DISTINCT rank) FILTER (WHERE rank IS NOT NULL)) AS ranks
+FROM catalog GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+THEATER_AUDIENCE_SQL = SEGMENT_INPUTS_SQL + """
+, attributed AS (
+  SELECT v.feed, v.device, b.line_no, b.rank, b.catalog_name, b.block
+  FROM visits v JOIN best b
+    ON b.segment = 'whole' AND v.feed = b.feed AND v.name = b.name
+   AND v.city = b.city AND v.state = b.state
+)
+SELECT line_no, any_value(rank) AS rank, any_value(catalog_name) AS catalog_name,
+       any_value(block) AS block, count(*) AS visits, count(DISTINCT device) AS devices,
+       count(DISTINCT device) FILTER (WHERE feed = 'a') AS devices_a,
+       count(DISTINCT device) FILTER (WHERE feed = 'b') AS devices_b
+FROM attributed GROUP BY line_no
+"""
+
+SEGMENT_STATE_REACH_SQL = SEGMENT_INPUTS_SQL + """
+SELECT segment, upper(trim(state, ' ')) AS state_key, count(DISTINCT device) AS devices,
+       count(*) AS visits
+FROM matched GROUP BY 1, 2
+"""
+
+SEGMENT_DAYTYPE_MIX_SQL = SEGMENT_INPUTS_SQL + """
+SELECT segment, CASE WHEN lower(daytype) IN ('weekday', 'weekend') THEN lower(daytype)
+                     ELSE 'other' END AS daytype_key,
+       count(*) AS visits, count(DISTINCT device) AS devices
+FROM matched GROUP BY 1, 2
+"""
+
+DAILY_SEGMENT_REACH_SQL = DATED_VISITS_SQL + """
+SELECT segment, visit_date, count(DISTINCT device) AS devices, count(*) AS visits
+FROM dated_matched WHERE visit_date IS NOT NULL GROUP BY 1, 2
+"""
+
+REPEAT_VISITORS_SQL = DATED_VISITS_SQL + """
+SELECT segment, device, count(DISTINCT visit_date) AS days, count(*) AS visits,
+       min(visit_date) AS first_date, max(visit_date) AS last_date
+FROM dated_matched WHERE visit_date IS NOT NULL GROUP BY 1, 2
+HAVING count(DISTINCT visit_date) >= 2
+"""
+
+VISIT_FREQUENCY_SQL = SEGMENT_INPUTS_SQL + """
+, per_device AS (
+  SELECT segment, device, count(*) AS n
+  FROM (SELECT DISTINCT feed, segment, src_file, line_no, device FROM matched)
+  GROUP BY 1, 2
+)
+SELECT segment, CASE WHEN n = 1 THEN '1' WHEN n = 2 THEN '2' WHEN n <= 5 THEN '3-5'
+                     WHEN n <= 10 THEN '6-10' ELSE '11+' END AS bucket,
+       count(*) AS devices, sum(n) AS visits
+FROM per_device GROUP BY 1, 2
+"""
+
+REVIEW_CONSENSUS_SQL = """
+SELECT feed, venue_name, venue_city, venue_state, catalog_line_no,
+       arg_max(verdict, (reviewed_at, review_id)) AS verdict, count(*) AS reviews,
+       bool_or(verdict = 'match') AND bool_or(verdict = 'no_match') AS conflicting
+FROM match_reviews WHERE verdict IS NOT NULL AND catalog_line_no IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5
+"""
