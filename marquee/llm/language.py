@@ -49,17 +49,17 @@ def text_features(text: str) -> np.ndarray:
     """Mean n-gram counts of the text's words; each word's counts sum to one."""
     plain = [word for word in plain_words(text.split(), digits=False) if word]
     if not plain:
-        return np.zeros(FEATURES)
+        return np.zeros(FEATURES, np.float32)
     slots, whole, starts = ngram_slots(plain, NGRAMS, FEATURES)
     each = np.add.reduceat(whole.sum(0), starts)
     share = np.repeat(1 / each, np.diff([*starts, slots.shape[1]]))
     share = np.broadcast_to(share, slots.shape)
-    return np.bincount(slots[whole], share[whole], FEATURES) / len(plain)
+    return (np.bincount(slots[whole], share[whole], FEATURES) / len(plain)).astype(np.float32)
 
 
 def fit_svm(rows: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """Weights of a linear support vector machine, with the bias last, by dual coordinate descent."""
-    rows = np.hstack([rows, np.full((len(rows), 1), 0.1)])
+    rows = np.hstack([rows, np.full((len(rows), 1), 0.1, np.float32)])
     signs = np.where(positive, 1.0, -1.0)
     norms, alpha = (rows**2).sum(1), np.zeros(len(rows))
     share = np.where(positive, 1 / max(positive.sum(), 1), 1 / max((~positive).sum(), 1))

@@ -22,7 +22,7 @@ from marquee.llm.words import WordTable, ngram_slots, plain_words
 WINDOW_WORDS = 32
 STRIDE = WINDOW_WORDS // 2
 # Labelled documents that the model learns from, at most, of either label.
-ROWS_PER_LABEL = 3000
+ROWS_PER_LABEL = 2000
 EPOCHS = 8
 NGRAMS = (3, 4, 5)
 NGRAM_SLOTS = 1 << 18
