@@ -37,7 +37,7 @@ TOLERANCE = 1e-4
 STEP = 16
 SIGNATURE_BLOCK = 1024
 TEXT_BLOCK = 128
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(1, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)

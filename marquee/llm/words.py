@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 
 # Distinct words that a table holds before it starts anew.
-MAX_WORDS = 400_000
+MAX_WORDS = 150_000
 TEXT_WORDS = 200_000
 
 _SYMBOLS = re.compile(r"[^\w\n]+|_+")
