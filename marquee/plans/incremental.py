@@ -1,25 +1,18 @@
-"""Incremental upsert of segment membership, one delivery-day step at a time.
-
-The membership table holds one row per (segment, device) with the first
-landing time of a selected visit and the number of selected visit lines.
-Each merge step takes the landed lines of some delivery days (the day is in
-the file path, ``dt=YYYY-MM-DD``), and:
-
-* removes repeated landings of a line (copies of a file share its path, so
-  they always fall in the same step);
-* computes per (feed, name, device) the step's first landing and line count,
-  and the names the step's venues get accepted under (venue matching needs
-  only the venue and the static catalog);
-* derives the change to membership: this step's lines under every name
-  accepted so far, plus earlier lines under names accepted for the first
-  time now;
-* upserts that change into the previous membership snapshot by
-  (segment, device), taking the earliest landing and adding line counts.
-
-Every step writes its state under ``step=K`` and finally a marker listing its
-days.  State without a marker is ignored and overwritten, so a step that
-stopped half-way is redone on restart, a day already merged is skipped, and
-merging resumes after the last merged day.
+"""Incremental upsert of segment membership, kept per delivery day.
+
+The membership table holds one row per (segment, device) with the first landing
+time of a selected visit and the number of selected visit lines.  For each
+delivery day (the day is in the file path, ``dt=YYYY-MM-DD``) the state holds the
+first landing and line count of each (feed, name, device), with repeated landings of
+a line removed, and the names that the day's venues are accepted under.
+
+When lines land for a day that was merged before, that day alone is computed again
+and its new state replaces the old one, so late files count and merging an unchanged
+day changes nothing.  Membership follows from the current state of all days.
+
+Every step writes its state under ``step=K`` and finally a marker with its days and
+their landed lines.  State without a marker is ignored and overwritten, so a step
+that stopped half-way is redone on restart.
 """
 
 from __future__ import annotations
@@ -32,6 +25,7 @@ from pyspark.sql import functions as F
 from marquee.functions.names import DEFAULT_THRESHOLD
 from marquee.operators import matching, venues
 from marquee.operators.audit import dedup_landed_lines
+from marquee.operators.joins import bounded_join
 from marquee.sources import lines as src
 
 MEMBERSHIP_SCHEMA = "segment string, device string, first_received timestamp, selected_visits bigint"
@@ -81,104 +75,99 @@ class SegmentMembership:
         rows = self.spark.read.parquet(self._path("steps")).select("step").distinct().collect()
         return sorted(r.step for r in rows)
 
-    def merged_days(self) -> set[dt.date]:
+    def _day_versions(self) -> DataFrame:
+        """(day, step, lines): the latest step of each merged day and its landed lines."""
         if not self.merged_steps():
-            return set()
-        rows = self.spark.read.parquet(self._path("steps")).select("day").distinct().collect()
-        return {r.day for r in rows}
+            return self.spark.createDataFrame([], "day date, step int, lines bigint")
+        latest = F.max(F.struct("step", "lines")).alias("latest")
+        steps = self.spark.read.parquet(self._path("steps"))
+        return steps.groupBy("day").agg(latest).select("day", "latest.*")
 
-    def _state(self, table: str, steps: list[int], schema: str) -> DataFrame:
-        if not steps:
-            return self.spark.createDataFrame([], schema)
-        paths = [self._path(table, s) for s in steps]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def merged_days(self) -> set[dt.date]:
+        return {r.day for r in self._day_versions().collect()}
+
+    def _current(self, table: str) -> DataFrame:
+        """A state table's rows of the latest version of each day."""
+        versions = F.broadcast(self._day_versions().select("day", "step"))
+        return self.spark.read.parquet(self._path(table)).join(versions, ["day", "step"]).drop("step")
 
     def membership(self) -> DataFrame:
         """The current membership table (empty before the first merge)."""
-        steps = self.merged_steps()
-        if not steps:
+        if not self.merged_steps():
             return self.spark.createDataFrame([], MEMBERSHIP_SCHEMA)
-        return self.spark.read.schema(MEMBERSHIP_SCHEMA).parquet(self._path("membership", steps[-1]))
+        names = self._current("accepted").select("feed", "segment", "name").distinct()
+        return (
+            bounded_join(self._current("name_stats"), names, ["feed", "name"], salt_by=["device"])
+            .groupBy("segment", "device")
+            .agg(
+                F.min("first_received").alias("first_received"),
+                F.sum("lines").cast("long").alias("selected_visits"),
+            )
+        )
 
     # ---- merging ---------------------------------------------------------------------
 
+    def changed_days(self, tab_lines: DataFrame, pipe_lines: DataFrame) -> dict[dt.date, int]:
+        """Landed lines of each delivery day whose number differs from when it was merged."""
+        day = delivery_day("src_file").alias("day")
+        landed = tab_lines.select(day).unionByName(pipe_lines.select(day)).groupBy("day").count()
+        merged = {r.day: r.lines for r in self._day_versions().collect()}
+        return {r["day"]: r["count"] for r in landed.collect() if merged.get(r["day"]) != r["count"]}
+
     def merge(self, tab_lines: DataFrame, pipe_lines: DataFrame, days) -> int | None:
-        """Merge the landed lines of ``days`` as one step; days already merged are skipped.
+        """Compute the state of those of ``days`` that have new landings, in one step.
 
-        Returns the step number written, or None when nothing was left to merge.
+        ``tab_lines`` and ``pipe_lines`` hold all lines landed so far.  Returns the step
+        number written, or None when nothing has changed.
         """
-        todo = sorted(set(days) - self.merged_days())
-        if not todo:
-            return None
+        changed = self.changed_days(tab_lines, pipe_lines)
+        todo = {day: changed[day] for day in set(days) if day in changed}
+        return self._merge(tab_lines, pipe_lines, todo) if todo else None
+
+    def _merge(self, tab_lines: DataFrame, pipe_lines: DataFrame, todo: dict[dt.date, int]) -> int:
         done = self.merged_steps()
         step = (done[-1] + 1) if done else 0
-        in_step = delivery_day("src_file").isin(*todo)
+        day = delivery_day("src_file")
         landed = (
-            tab_lines.where(in_step).withColumn("feed", F.lit("a"))
-            .unionByName(pipe_lines.where(in_step).withColumn("feed", F.lit("b")))
+            tab_lines.where(day.isin(*todo)).withColumn("feed", F.lit("a"))
+            .unionByName(pipe_lines.where(day.isin(*todo)).withColumn("feed", F.lit("b")))
         )
         lines = dedup_landed_lines(landed)
         visits = src.stack_visits(
             src.parse_feed_a(lines.where(F.col("feed") == "a").drop("feed")),
             src.parse_feed_b(lines.where(F.col("feed") == "b").drop("feed")),
-        )
-        stats = visits.groupBy("feed", "name", "device").agg(
+        ).withColumn("day", day)
+        stats = visits.groupBy("day", "feed", "name", "device").agg(
             F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("lines")
         )
-        step_venues = venues.feed_venues(visits)
+        scores = matching.name_scores(venues.feed_venues(visits), self.tiers)
+        matches = matching.best_matches(scores, self.threshold)
+        venue = ["feed", "name", "city", "state"]
         accepted = (
-            matching.best_matches(matching.name_scores(step_venues, self.tiers), self.threshold)
-            .select("feed", "segment", "name")
+            visits.select("day", *venue)
+            .distinct()
+            .join(matches.select("segment", *venue), venue)
+            .select("day", "feed", "segment", "name")
             .distinct()
         )
         stats.write.mode("overwrite").parquet(self._path("name_stats", step))
         accepted.write.mode("overwrite").parquet(self._path("accepted", step))
-
-        stats_schema = "feed string, name string, device string, first_received timestamp, lines bigint"
-        names_schema = "feed string, segment string, name string"
-        step_stats = self._state("name_stats", [step], stats_schema)
-        step_names = self._state("accepted", [step], names_schema)
-        prior_stats = self._state("name_stats", done, stats_schema)
-        prior_names = self._state("accepted", done, names_schema).distinct()
-        all_names = prior_names.unionByName(step_names).distinct()
-        new_names = step_names.distinct().join(prior_names, ["feed", "segment", "name"], "left_anti")
-        change = (
-            step_stats.join(all_names, ["feed", "name"])
-            .unionByName(prior_stats.join(new_names, ["feed", "name"]))
-            .groupBy("segment", "device")
-            .agg(
-                F.min("first_received").alias("first_received"),
-                F.sum("lines").alias("selected_visits"),
-            )
-        )
-        upserted = (
-            self.membership()
-            .unionByName(change)
-            .groupBy("segment", "device")
-            .agg(
-                F.min("first_received").alias("first_received"),
-                F.sum("selected_visits").cast("long").alias("selected_visits"),
-            )
-        )
-        upserted.write.mode("overwrite").parquet(self._path("membership", step))
-        marker = self.spark.createDataFrame([(step, d) for d in todo], "step int, day date")
+        rows = [(step, merged, count) for merged, count in todo.items()]
+        marker = self.spark.createDataFrame(rows, "step int, day date, lines bigint")
         marker.write.mode("append").parquet(self._path("steps"))
         return step
 
     def merge_pending(
-        self, tab_lines: DataFrame, pipe_lines: DataFrame, days_per_step: int = 1
+        self, tab_lines: DataFrame, pipe_lines: DataFrame, days_per_step: int | None = None
     ) -> list[int]:
-        """Merge every delivery day not merged yet, in order, ``days_per_step`` days at a time."""
-        present = (
-            tab_lines.select(delivery_day("src_file").alias("day"))
-            .unionByName(pipe_lines.select(delivery_day("src_file").alias("day")))
-            .distinct()
-            .collect()
-        )
-        pending = sorted({r.day for r in present} - self.merged_days())
-        steps = []
-        for i in range(0, len(pending), days_per_step):
-            step = self.merge(tab_lines, pipe_lines, pending[i : i + days_per_step])
-            if step is not None:
-                steps.append(step)
-        return steps
+        """Merge every delivery day that has new landings; by default all of them in one step.
+
+        The state is kept per day either way.
+        """
+        changed = self.changed_days(tab_lines, pipe_lines)
+        pending = sorted(changed)
+        size = days_per_step or max(len(pending), 1)
+        return [
+            self._merge(tab_lines, pipe_lines, {day: changed[day] for day in pending[i : i + size]})
+            for i in range(0, len(pending), size)
+        ]

@@ -70,12 +70,12 @@ def streamed_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_stream.read_audit(spark, root)
 
 
-def upserted_membership(spark: SparkSession, base_dir: str, days_per_step: int = 31) -> DataFrame:
-    """Merge all delivery days into a new membership table, a month per catch-up step."""
+def upserted_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge each delivery day into a new membership table."""
     table = SegmentMembership(
         spark, run_dir(spark, "segment_membership"), src.read_landed(spark, base_dir, "catalog")
     )
     tab = src.read_landed(spark, base_dir, "a")
     pipe = src.read_landed(spark, base_dir, "b")
-    table.merge_pending(tab, pipe, days_per_step=days_per_step)
+    table.merge_pending(tab, pipe)
     return table.membership()

@@ -50,10 +50,22 @@ def landed_stream(
     return reader.parquet(folder)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return jvm_path.getFileSystem(conf).getFileStatus(jvm_path).isDirectory()
+
+
 def landed_table_stream(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
-    """A landed table stored as ``<base_dir>/<table>.parquet`` read as a stream."""
+    """The landed table ``<base_dir>/<table>.parquet``, a file or a folder of part files, as a stream.
+
+    A missing table is an error.
+    """
     table = src.LANDED_TABLES[source]
-    schema = spark.read.parquet(src.table_path(base_dir, table)).schema
+    path = src.table_path(base_dir, table)
+    schema = spark.read.parquet(path).schema
+    if _is_folder(spark, path):
+        return landed_stream(spark, path, schema)
     return landed_stream(spark, base_dir, schema, file_glob=f"{table}.parquet")
 
 

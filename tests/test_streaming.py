@@ -1,10 +1,13 @@
 """Streams over chunked landings converge to the batch results whatever the batching."""
 
+from collections import Counter
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marquee.operators import audit
-from marquee.plans import VenueMatching
+from marquee.plans import VenueMatching, audits, reports, streams
 from marquee.plans.incremental import SegmentMembership
 from marquee.sources import read_landed
 from marquee.streaming import audit as audit_stream
@@ -90,3 +93,49 @@ def test_incremental_upsert_is_idempotent_and_resumable(spark, small_dir, tmp_pa
         .agg(F.min("r").alias("first_received"), F.count(F.lit(1)).alias("selected_visits"))
     )
     assert first == sorted(expected.collect())
+
+
+@pytest.fixture(scope="module")
+def table_folders(spark, small_dir, tmp_path_factory):
+    """The landed tables as Spark writes them: folders of several part files."""
+    base = tmp_path_factory.mktemp("folders")
+    for table in ("tab_visit_lines", "pipe_visit_lines", "theater_lines"):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{base}/{table}.parquet")
+    return str(base)
+
+
+@pytest.mark.parametrize(
+    "streamed,batch",
+    [
+        (streams.streamed_theater_segments, lambda s, d: VenueMatching.from_landed(s, d).segments("name")),
+        (streams.streamed_segment_sizes, reports.segment_device_counts),
+        (streams.streamed_delivery_audit, audits.delivery_audit),
+        (
+            streams.streamed_rejected_lines,
+            lambda s, d: reports.quarantined_lines(s, d).where("source in ('a', 'b')"),
+        ),
+    ],
+    ids=["segments", "sizes", "audit", "rejected"],
+)
+def test_streams_read_whole_tables(spark, small_dir, table_folders, streamed, batch):
+    expected = batch(spark, small_dir)
+    wanted = Counter(map(tuple, expected.collect()))
+    assert wanted
+    assert Counter(map(tuple, streamed(spark, table_folders).select(expected.columns).collect())) == wanted
+
+
+def test_stream_of_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        streams.streamed_rejected_lines(spark, str(tmp_path))
+
+
+def test_upsert_counts_files_that_land_late(spark, small_dir, tmp_path):
+    tab, pipe, catalog = (read_landed(spark, small_dir, s) for s in ("a", "b", "catalog"))
+    early = F.coalesce(F.col("received_at") < "2025-07-01", F.lit(False))
+    late = SegmentMembership(spark, str(tmp_path / "late"), catalog)
+    late.merge_pending(tab.where(early), pipe.where(early))
+    late.merge_pending(tab, pipe, days_per_step=90)
+    once = SegmentMembership(spark, str(tmp_path / "once"), catalog)
+    once.merge_pending(tab, pipe)
+    assert sorted(late.membership().collect()) == sorted(once.membership().collect())
