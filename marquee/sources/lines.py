@@ -17,7 +17,7 @@ them with the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.fields import field, jvm_trim, split_fields, strict_int
@@ -80,10 +80,14 @@ def parse_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
     input has them.  Empty interior fields become empty strings, never null.
     """
     carried = [c for c in _PASSTHROUGH if c in lines.columns]
+
+    def value(position: int) -> Column:
+        # Never null after the width rule.  Saying so keeps Spark from splitting each line
+        # again for every null check that it would infer.
+        return F.coalesce(field(_FIELDS, position), F.lit(""))
+
     projected = [
-        (jvm_trim(field(_FIELDS, pos)) if name == layout.trimmed else field(_FIELDS, pos)).alias(
-            name
-        )
+        (jvm_trim(value(pos)) if name == layout.trimmed else value(pos)).alias(name)
         for name, pos in layout.columns
     ]
     return (
