@@ -19,12 +19,15 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.llm.tables import read_table, saved
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 RANK_SHARDS = 64
+# So many slots of a mixed corpus are packed together, in one task.
+STRETCH_SLOTS = 8
 
 # How the public byte-level BPE vocabulary splits text before it merges bytes.
 SPLIT_PATTERN = (
@@ -46,13 +49,15 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Each document's token ids and a closing ``END_ID``, cut where longer than a sequence.
 
     Returns doc_id, piece (from 0), start, length and ids (little-endian unsigned
     32-bit).  Only the first piece of a cut document is shorter than ``capacity``.
     Special tokens written in a text are ordinary text.  A null or empty text is
-    the closing id alone.
+    the closing id alone.  Each piece also has the ``carried`` columns of its document.
     """
     with open(vocabulary, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -61,21 +66,26 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
         encode = _encoding(ranks.value).encode_ordinary
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            owners: list[int] = []
+            documents = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            for owner, (doc_id, text) in enumerate(documents):
                 ids = np.array([*encode(text), END_ID], "<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
+                    owners.append(owner)
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            own = [batch.column(2 + i).take(pa.array(owners, pa.int64())) for i in range(len(carried))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                ["doc_id", "piece", "start", "length", "ids"],
+                [*(pa.array(c, t) for c, t in zip(columns, types, strict=True)), *own],
+                ["doc_id", "piece", "start", "length", "ids", *carried],
             )
 
     text = F.coalesce("text", F.lit("")).alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(pieces, PIECES)
+    schema = ", ".join([PIECES, *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)])
+    return docs.select(F.col("doc_id").cast("long"), text, *carried).mapInArrow(pieces, schema)
 
 
 def plan_places(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -154,6 +164,55 @@ def placed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     )
 
 
+def fit_near(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """(sequence, offset) of each piece by best fit, longest first.
+
+    Sequences are numbered by the mean place of their tokens in the order of ``lengths``.
+    """
+    rooms: list[tuple[int, int]] = []
+    sequence, offset = np.empty((2, len(lengths)), np.int64)
+    opened = 0
+    for i in np.argsort(-lengths, kind="stable"):
+        length = int(lengths[i])
+        at = bisect_left(rooms, (length, 0))
+        if at < len(rooms):
+            room, sequence[i] = rooms.pop(at)
+        else:
+            room, sequence[i] = capacity, opened
+            opened += 1
+        offset[i] = capacity - room
+        if room > length:
+            insort(rooms, (room - length, int(sequence[i])))
+    middle = np.cumsum(lengths) - lengths / 2
+    centre = np.bincount(sequence, lengths * middle) / np.bincount(sequence, lengths)
+    number = np.empty(opened, np.int64)
+    number[np.argsort(centre, kind="stable")] = np.arange(opened)
+    return number[sequence], offset
+
+
+def placed_in_order(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` with sequence_id and offset, where sequence_id follows the mixed corpus.
+
+    Needs mix_slot and mix_place of each piece's document, piece and length.  Stretches of
+    ``STRETCH_SLOTS`` slots are packed on their own, so a piece stays near its slot, at the
+    cost of about one sequence in each stretch that is not full.  Ids grow along the corpus, with
+    gaps between stretches.
+    """
+
+    def place(table: pa.Table) -> pa.Table:
+        slot, start, piece, length = (
+            table.column(c).to_numpy() for c in ("mix_slot", "mix_place", "piece", "length")
+        )
+        order = np.lexsort((piece, start, slot))
+        sequence, offset = np.empty((2, len(order)), np.int64)
+        sequence[order], offset[order] = fit_near(length[order], capacity)
+        sequence += slot // STRETCH_SLOTS << 32
+        return table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return pieces.groupBy(F.floor(F.col("mix_slot") / STRETCH_SLOTS)).applyInArrow(place, schema)
+
+
 def packed_sequences(pieces: DataFrame) -> DataFrame:
     """(sequence_id, ids): the token ids of each sequence, joined from its placed pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))

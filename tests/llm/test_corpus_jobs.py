@@ -297,3 +297,25 @@ def test_pipeline_keeps_one_clean_document_of_each_group(spark, docs, tmp_path):
     packed = {r.doc_id for r in pipeline.run(spark, str(tmp_path)).collect()}
     # Of the empty texts, the texts that differ in case and the near copies, one each stays.
     assert packed == {2, 3, 6, 7, 9, 12, 13}
+
+
+def test_first_sequences_keep_the_source_weights(spark, monkeypatch):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    monkeypatch.setattr(mixing, "BLOCK_CHARS", 4000)
+    sources = ["long"] * 80 + ["short"] * 400
+    rows = [(i, " ".join(words(i, 1000 if s == "long" else 50)), s) for i, s in enumerate(sources)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = pipeline.pack_sequences(spark, pipeline.mix_sources(spark, table, ""), "").collect()
+    volumes = Counter()
+    for _, text, source in rows:
+        volumes[source] += len(text) + 1
+    weights = mixing.whole_weights(volumes, None)
+    ids = sorted({p.sequence_id for p in pieces})
+    for part in (4, 2):
+        first = set(ids[: len(ids) // part])
+        tokens = Counter()
+        for p in pieces:
+            tokens[sources[p.doc_id]] += p.length * (p.sequence_id in first)
+        assert tokens["short"] / tokens.total() == pytest.approx(weights["short"] / sum(weights.values()), abs=0.04)
+    stretches = {i >> 32 for i in ids}
+    assert len(ids) <= sum(p.length for p in pieces) / packing.SEQUENCE_TOKENS + len(stretches)
