@@ -319,3 +319,18 @@ def test_first_sequences_keep_the_source_weights(spark, monkeypatch):
         assert tokens["short"] / tokens.total() == pytest.approx(weights["short"] / sum(weights.values()), abs=0.04)
     stretches = {i >> 32 for i in ids}
     assert len(ids) <= sum(p.length for p in pieces) / packing.SEQUENCE_TOKENS + len(stretches)
+
+
+def test_packed_sequences_decode_to_their_documents(spark, docs, odd_texts):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    packed = pipeline.pack_sequences(spark, pipeline.mix_sources(spark, docs, ""), "").cache()
+    with open(packing.vocabulary_file(), "rb") as file:
+        encoding = packing._encoding(file.read())
+    sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4").tolist() for r in packing.packed_sequences(packed).collect()}
+    assert all(len(ids) <= packing.SEQUENCE_TOKENS for ids in sequences.values())
+    found = defaultdict(list)
+    for p in packed.drop("ids").orderBy("doc_id", "piece").collect():
+        found[p.doc_id] += sequences[p.sequence_id][p.offset : p.offset + p.length]
+    assert {i: ids.pop() for i, ids in found.items()} == dict.fromkeys(odd_texts, packing.END_ID)
+    assert {i: encoding.decode(ids) for i, ids in found.items()} == {i: text or "" for i, text in odd_texts.items()}
+    assert sum(map(len, sequences.values())) == sum(len(ids) + 1 for ids in found.values())
