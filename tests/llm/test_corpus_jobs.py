@@ -304,7 +304,7 @@ def test_first_sequences_keep_the_source_weights(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_CHARS", 4000)
     sources = ["long"] * 80 + ["short"] * 400
     rows = [(i, " ".join(words(i, 1000 if s == "long" else 50)), s) for i, s in enumerate(sources)]
-    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("corpus_row", F.col("doc_id"))
     pieces = pipeline.pack_sequences(spark, pipeline.mix_sources(spark, table, ""), "").collect()
     volumes = Counter()
     for _, text, source in rows:
@@ -323,7 +323,8 @@ def test_first_sequences_keep_the_source_weights(spark, monkeypatch):
 
 def test_packed_sequences_decode_to_their_documents(spark, docs, odd_texts):
     pipeline = pytest.importorskip("corpus_pipeline")
-    packed = pipeline.pack_sequences(spark, pipeline.mix_sources(spark, docs, ""), "").cache()
+    numbered = docs.withColumn("corpus_row", F.col("doc_id"))
+    packed = pipeline.pack_sequences(spark, pipeline.mix_sources(spark, numbered, ""), "").cache()
     with open(packing.vocabulary_file(), "rb") as file:
         encoding = packing._encoding(file.read())
     sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4").tolist() for r in packing.packed_sequences(packed).collect()}
@@ -334,3 +335,29 @@ def test_packed_sequences_decode_to_their_documents(spark, docs, odd_texts):
     assert {i: ids.pop() for i, ids in found.items()} == dict.fromkeys(odd_texts, packing.END_ID)
     assert {i: encoding.decode(ids) for i, ids in found.items()} == {i: text or "" for i, text in odd_texts.items()}
     assert sum(map(len, sequences.values())) == sum(len(ids) + 1 for ids in found.values())
+
+
+def test_pipeline_tells_rows_of_one_doc_id_apart(spark, tmp_path):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    # Made-up words of abuse: texts with "zgrob" are toxic.
+    toxic = [" ".join([*words(i, 20), "zgrob", *words(i + 1000, 20)]) for i in range(200)]
+    clean = [" ".join(words(i, 40)) for i in range(2000, 2210)]
+    near = " ".join([*words(5000, 100), "other"])
+    rows = [(i, text) for i, text in enumerate([*toxic, *clean[:200]])]
+    labels = [(i, int(i < 200)) for i in range(400)]
+    rows += [(None, clean[200]), (None, clean[201]), (None, clean[201]), (None, toxic[0] + " x")]
+    rows += [(900, clean[202]), (900, clean[202]), (900, clean[203]), (900, toxic[1] + " x")]
+    rows += [(901, " ".join(words(5000, 100))), (901, near), (901, clean[204]), (None, near + " more"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit(None).cast("string")).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = pipeline.run(spark, str(tmp_path)).filter("doc_id is null or doc_id >= 900").collect()
+    assert len({p.corpus_row for p in pieces}) == len(pieces)
+    with open(packing.vocabulary_file(), "rb") as file:
+        encoding = packing._encoding(file.read())
+    texts = Counter((p.doc_id, encoding.decode(np.frombuffer(p.ids, "<u4")[:-1].tolist())) for p in pieces)
+    expected = [(None, clean[200]), (None, clean[201]), (None, ""), (900, clean[202]), (900, clean[203]), (901, clean[204])]
+    similar = texts - Counter(expected)
+    assert texts == Counter(expected) + similar and similar.total() == 1
+    assert next(iter(similar))[1].startswith(" ".join(words(5000, 100)))
