@@ -361,3 +361,42 @@ def test_pipeline_tells_rows_of_one_doc_id_apart(spark, tmp_path):
     similar = texts - Counter(expected)
     assert texts == Counter(expected) + similar and similar.total() == 1
     assert next(iter(similar))[1].startswith(" ".join(words(5000, 100)))
+
+
+def test_licenses_that_look_alike_are_told_apart(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    bsd = "Copyright (c) 2020, Kamilo. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    third = "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products derived from\nthis software without specific prior written permission."
+    notices = [
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY-ND 3.0.", "CC-BY-ND-3.0"),
+        ("Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC-BY-SA-3.0"),
+        ("Licensed under CC0 1.0.", "CC0-1.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("This work is licensed under the GNU General Public License.", "GPL"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("Licensed under the GNU Affero General Public License v3.0.", "AGPL-3.0"),
+        ("Licensed under the LGPLv2.1.", "LGPL-2.1"),
+        ("Licensed under GPL-2.0.", "GPL-2.0"),
+        (gnu.format("General", 2), "GPL-2.0"),
+        (gnu.format("Lesser General", 3), "LGPL-3.0"),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "GPL-3.0"),
+        ("Licensed under the Mozilla Public License, version 2.0.", "MPL-2.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", "MPL-2.0"),
+        ("Licensed under the Eclipse Public License, version 2.0.", None),
+        ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("Released under the ISC License.", "ISC"),
+        ("Released under the MIT License.", "MIT"),
+        ("Copyright 2020 Kamilo Works. All rights reserved.", "All-Rights-Reserved"),
+        ("Kamilo Works, all rights reserved", "All-Rights-Reserved"),
+        (bsd, "BSD-2-Clause"),
+        (bsd + third, "BSD-3-Clause"),
+        ("A driving license is needed.", None),
+    ]
+    rows = [(f"{i}/x", f"Words before.\n{text}\nWords after.") for i, (text, _) in enumerate(notices)]
+    found = {r.path: r.license for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    wrong = [(text, found[f"{i}/x"]) for i, (text, name) in enumerate(notices) if found[f"{i}/x"] != name]
+    assert wrong == []
