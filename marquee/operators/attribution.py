@@ -99,6 +99,31 @@ def feed_overlap_venues(attributed: DataFrame) -> DataFrame:
     )
 
 
+def same_theater_overlap(
+    visits: DataFrame, best: DataFrame, *, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """(segment, device, theaters): devices that both partners saw at one theater at least.
+
+    A visit counts at the theater that its exact venue is matched to in the segment.  A
+    theater is a (block, catalog_name), so different spellings of it meet.  The days may differ.
+    """
+    matches = best.select(*VENUE_KEY, "segment", "block", "catalog_name")
+    seen = bounded_join(
+        visits.select(*VENUE_KEY, "device"),
+        matches,
+        VENUE_KEY,
+        max_broadcast_rows=max_broadcast_rows,
+        salt_by=["device"],
+    )
+    return (
+        seen.groupBy("segment", "device", "block", "catalog_name")
+        .agg((F.min("feed") != F.max("feed")).alias("both"))
+        .where("both")
+        .groupBy("segment", "device")
+        .agg(F.count(F.lit(1)).alias("theaters"))
+    )
+
+
 def feed_coverage_by_theater(tiers: DataFrame, best: DataFrame, venues: DataFrame) -> DataFrame:
     """For each whole-catalog row: which feeds match it, and their matched venues' visits."""
     matched = whole_matches(best).join(venues.select(*VENUE_KEY, "visits"), VENUE_KEY)

@@ -255,3 +255,36 @@ def catalog_duplicate_venues(catalog: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+def device_case_links(visits: DataFrame) -> DataFrame:
+    """Devices that the two partners spell in different letter case.
+
+    One row per lower-cased id that both feeds report and whose spellings differ between
+    them, with each feed's spellings and visit rows.  ``lost`` is true if the feeds share no
+    spelling, so that comparing ids exactly misses the device.
+    """
+    spelled = visits.groupBy(F.lower("device").alias("device_key"), "device", "feed").agg(
+        F.count(F.lit(1)).alias("visits")
+    )
+
+    def of_feed(feed: str) -> list[Column]:
+        own = F.col("feed") == feed
+        return [
+            F.array_sort(F.collect_list(F.when(own, F.col("device")))).alias(f"spellings_{feed}"),
+            F.sum(F.when(own, F.col("visits"))).alias(f"visits_{feed}"),
+        ]
+
+    (names_a, visits_a), (names_b, visits_b) = of_feed("a"), of_feed("b")
+    both = spelled.groupBy("device_key").agg(names_a, names_b, visits_a, visits_b)
+    a, b = F.col("spellings_a"), F.col("spellings_b")
+    differ = (F.size(a) > 0) & (F.size(b) > 0) & ((F.size(a) > 1) | (F.size(b) > 1) | (a != b))
+    return both.where(differ).withColumn("lost", ~F.arrays_overlap(a, b))
+
+
+def case_link_summary(visits: DataFrame, links: DataFrame) -> DataFrame:
+    """(overlap, devices): devices in both feeds that exact comparison finds ('exact') and misses ('lost')."""
+    exact = visits.groupBy("device").agg((F.min("feed") != F.max("feed")).alias("both")).where("both")
+    return exact.agg(F.lit("exact").alias("overlap"), F.count(F.lit(1)).alias("devices")).unionByName(
+        links.agg(F.lit("lost").alias("overlap"), F.count_if("lost").alias("devices"))
+    )

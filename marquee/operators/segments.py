@@ -74,6 +74,15 @@ def segment_devices(matched: DataFrame) -> DataFrame:
     return matched.select("segment", "device").distinct()
 
 
+def devices_by_state(matched: DataFrame) -> DataFrame:
+    """Distinct (segment, state_key, device): a device is in every state that it visited.
+
+    ``state_key`` is the visit's state in upper case without spaces around it; an empty state
+    is a key of its own.
+    """
+    return matched.select("segment", F.upper(F.trim("state")).alias("state_key"), "device").distinct()
+
+
 def _segment_names(spark: SparkSession, names=SEGMENTS) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], "segment string")
 

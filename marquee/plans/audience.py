@@ -10,8 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import attribution, calendar, lookalike, sketches
+from marquee.operators import attribution, calendar, lookalike, shared_audience, sketches
 from marquee.plans.venue_matching import VenueMatching
+from marquee.plans.workspace import stored
 
 # Anchor date of the weekly views when none is given.
 DEFAULT_ANCHOR = dt.date(2025, 8, 15)
@@ -76,6 +77,13 @@ def unmatched_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     return attribution.unmatched_feed_venues(m.venues, m.scores, m.best)
 
 
+def overlapping_theaters(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """For each theater, the ``n`` others that share most devices with it."""
+    m = _m(spark, base_dir)
+    index = stored(shared_audience.theaters_of_devices(_attributed(m)))
+    return shared_audience.theaters_sharing_audience(index, m.catalog.count(), n)
+
+
 # ---- segment mixes ------------------------------------------------------------------
 
 
@@ -131,6 +139,11 @@ def returning_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar.repeat_visitors(_m(spark, base_dir).matched("name"))
 
 
+def periods_of_membership(spark: SparkSession, base_dir: str, lifetime: int = 37) -> DataFrame:
+    """From when to when each device belongs to each segment, if visits lapse."""
+    return calendar.membership_periods(_m(spark, base_dir).matched("name"), lifetime)
+
+
 def frequency_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices and visits per segment and visits-per-device bucket."""
     return calendar.visit_frequency(_m(spark, base_dir).matched("name"))

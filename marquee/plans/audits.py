@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import audit
 from marquee.plans.venue_matching import VenueMatching
-from marquee.plans.workspace import run_dir
+from marquee.plans.workspace import run_dir, stored
 from marquee.sources import lines as src
 
 
@@ -65,3 +65,12 @@ def rank_issues(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_theaters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Theaters listed more than once in the catalog."""
     return audit.catalog_duplicate_venues(VenueMatching.from_landed(spark, base_dir).catalog)
+
+
+def devices_spelled_differently(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices that the partners spell in different case; their number is written beside the
+    overlap found by exact comparison."""
+    visits = VenueMatching.from_landed(spark, base_dir).visits
+    links = stored(audit.device_case_links(visits))
+    audit.case_link_summary(visits, links).write.parquet(run_dir(spark, "device_case_links"))
+    return links

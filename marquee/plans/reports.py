@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators import matching, segments, venues
 from marquee.plans.venue_matching import MatchParams, VenueMatching
-from marquee.plans.workspace import run_dir
+from marquee.plans.workspace import run_dir, stored
+from marquee.sinks.market_csv import write_markets
 from marquee.sinks.segment_csv import read_segments, write_segments
 from marquee.sources import lines as src
 from marquee.sources.layouts import CATALOG, FEED_A, FEED_B
@@ -180,6 +181,13 @@ def exported_segments_by_venue(spark: SparkSession, base_dir: str) -> DataFrame:
     return _exported_segments(spark, base_dir, "venue")
 
 
+def exported_segments_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each segment's devices per visited state, written as CSV folders with their counts."""
+    devices = stored(segments.devices_by_state(_matching(spark, base_dir).matched("name")))
+    write_markets(devices, run_dir(spark, "segment_exports_by_state"))
+    return devices
+
+
 def segments_one_per_block(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job with one venue per block on each side before matching."""
     return _matching(spark, base_dir, one_per_block=True).segments("name")

@@ -413,3 +413,144 @@ SELECT feed, venue_name, venue_city, venue_state, catalog_line_no,
 FROM match_reviews WHERE verdict IS NOT NULL AND catalog_line_no IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5
 """
+
+INPUT_VIEW_PROFILE_SQL = SEGMENT_INPUTS_SQL + """
+, columns AS (
+  SELECT view, position, field FROM (
+    SELECT 'feed_a' AS view, ['device', 'type', 'date', 'daytype', 'name', 'city', 'state'] AS f
+    UNION ALL SELECT 'feed_b', ['device', 'date', 'daytype', 'name', 'city', 'state', 'os']
+    UNION ALL SELECT 'catalog',
+      ['seq', 'circuit', 'name', 'address', 'city', 'state', 'area', 'boxoffice']
+  ), unnest(f) WITH ORDINALITY AS u(field, position)
+), cells AS (
+  SELECT 'feed_a' AS view, field, value FROM (
+    UNPIVOT (SELECT device, type, date, daytype, name, city, state FROM feed_a)
+    ON COLUMNS(*) INTO NAME field VALUE value)
+  UNION ALL
+  SELECT 'feed_b', field, value FROM (
+    UNPIVOT (SELECT device, date, daytype, name, city, state, os FROM feed_b)
+    ON COLUMNS(*) INTO NAME field VALUE value)
+  UNION ALL
+  SELECT 'catalog', field, value FROM (
+    UNPIVOT (SELECT seq, circuit, name, address, city, state, area, boxoffice FROM catalog)
+    ON COLUMNS(*) INTO NAME field VALUE value)
+)
+SELECT view, position, field, count(value) AS rows, count(*) FILTER (WHERE value = '') AS empty_rows,
+       count(DISTINCT value) AS distinct_values
+FROM columns LEFT JOIN cells USING (view, field) GROUP BY 1, 2, 3
+"""
+
+THEATERS_SHARING_AUDIENCE_SQL = SEGMENT_INPUTS_SQL + """
+, seen AS (
+  SELECT DISTINCT b.line_no, v.device
+  FROM visits v JOIN best b
+    ON b.segment = 'whole' AND v.feed = b.feed AND v.name = b.name
+   AND v.city = b.city AND v.state = b.state
+), shared AS (
+  SELECT x.line_no, y.line_no AS other_line_no, count(*) AS shared
+  FROM seen x JOIN seen y ON x.device = y.device AND x.line_no <> y.line_no GROUP BY 1, 2
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY line_no ORDER BY shared DESC, other_line_no) AS position
+  FROM shared
+)
+SELECT line_no, position, other_line_no, shared, shared / devices AS share
+FROM placed JOIN (SELECT line_no, count(*) AS devices FROM seen GROUP BY 1) USING (line_no)
+WHERE position <= 5
+"""
+
+SEGMENT_MEMBERSHIP_PERIODS_SQL = DATED_VISITS_SQL + """
+, days AS (
+  SELECT DISTINCT segment, device, visit_date FROM dated_matched WHERE visit_date IS NOT NULL
+), firsts AS (
+  SELECT segment, device, visit_date AS start_date,
+         lead(visit_date) OVER (PARTITION BY segment, device ORDER BY visit_date) AS next_start
+  FROM days d
+  WHERE NOT EXISTS (
+    SELECT 1 FROM days e WHERE e.segment = d.segment AND e.device = d.device
+     AND e.visit_date < d.visit_date AND e.visit_date >= d.visit_date - 38)
+)
+SELECT f.segment, f.device, start_date, max(visit_date) + 37 AS end_date, count(*) AS visit_days
+FROM firsts f JOIN days d
+  ON d.segment = f.segment AND d.device = f.device AND d.visit_date >= start_date
+ AND (next_start IS NULL OR d.visit_date < next_start)
+GROUP BY 1, 2, 3
+"""
+
+SAME_THEATER_OVERLAP_SQL = SEGMENT_INPUTS_SQL + """
+, seen AS (
+  SELECT DISTINCT b.segment, v.device, v.feed, b.block, b.catalog_name
+  FROM visits v JOIN best b
+    ON v.feed = b.feed AND v.name = b.name AND v.city = b.city AND v.state = b.state
+)
+SELECT segment, device, count(*) AS theaters
+FROM (SELECT * FROM seen WHERE feed = 'a') x
+JOIN (SELECT * FROM seen WHERE feed = 'b') y USING (segment, device, block, catalog_name)
+GROUP BY 1, 2
+"""
+
+WEEKLY_SEGMENT_DELIVERY_SQL = DATED_VISITS_SQL + """
+, weeks AS (
+  SELECT segment, device, bool_or(visit_date >= DATE '2025-08-08') AS now,
+         bool_or(visit_date < DATE '2025-08-08') AS before
+  FROM dated_matched WHERE visit_date BETWEEN DATE '2025-08-01' AND DATE '2025-08-14'
+  GROUP BY 1, 2
+)
+SELECT segment, device, CASE WHEN now AND before THEN 'keep' WHEN now THEN 'add' ELSE 'remove' END
+         AS action
+FROM weeks
+"""
+
+DEVICES_BY_STATE_SQL = SEGMENT_INPUTS_SQL + """
+SELECT DISTINCT segment, upper(trim(state, ' ')) AS state_key, device FROM matched
+"""
+
+DEVICE_CASE_LINKS_SQL = SEGMENT_INPUTS_SQL + """
+, keyed AS (
+  SELECT lower(device) AS device_key, list_sort(list(DISTINCT device) FILTER (WHERE feed = 'a'))
+           AS spellings_a,
+         list_sort(list(DISTINCT device) FILTER (WHERE feed = 'b')) AS spellings_b,
+         count(*) FILTER (WHERE feed = 'a') AS visits_a, count(*) FILTER (WHERE feed = 'b') AS visits_b
+  FROM visits GROUP BY 1
+)
+SELECT *, len(list_intersect(spellings_a, spellings_b)) = 0 AS lost
+FROM keyed WHERE visits_a > 0 AND visits_b > 0
+ AND len(list_distinct(list_concat(spellings_a, spellings_b))) > 1
+"""
+
+VISIT_HISTORY_SQL = DATED_VISITS_SQL + """
+SELECT feed, device, visit_date, daytype, name, city, state, os,
+       count(DISTINCT (src_file, line_no)) AS lines, min(received_at) AS first_received
+FROM dated WHERE visit_date IS NOT NULL GROUP BY ALL
+"""
+
+REVIEWED_VENUE_MAP_SQL = SEGMENT_INPUTS_SQL + """
+, decided AS (
+  SELECT r.feed, r.venue_name AS name, r.venue_city AS city,
+         CASE WHEN r.feed = 'a' THEN regexp_replace(r.venue_state, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')
+              ELSE r.venue_state END AS state,
+         c.name AS theater_name, c.city AS theater_city, c.state AS theater_state,
+         arg_max(verdict, (reviewed_at, review_id)) AS verdict,
+         max((reviewed_at, review_id)) AS decided_at
+  FROM match_reviews r JOIN catalog c ON c.line_no = r.catalog_line_no
+  WHERE verdict IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6, 7
+), placed AS (
+  SELECT s.feed, s.name, s.city, s.state, 'rule' AS source, c.name AS theater_name,
+         c.city AS theater_city, c.state AS theater_state, 1 AS place,
+         row_number() OVER (PARTITION BY s.feed, s.name, s.city, s.state
+           ORDER BY score DESC, s.rank NULLS LAST, catalog_name, s.line_no) AS turn
+  FROM scores s JOIN catalog c USING (line_no)
+  WHERE segment = 'whole' AND accepted AND NOT EXISTS (
+    SELECT 1 FROM decided d WHERE verdict = 'no_match' AND d.feed = s.feed AND d.name = s.name
+     AND d.city = s.city AND d.state = s.state AND d.theater_name = c.name
+     AND d.theater_city = c.city AND d.theater_state = c.state)
+  UNION ALL
+  SELECT feed, name, city, state, 'review', theater_name, theater_city, theater_state, 0,
+         row_number() OVER (PARTITION BY feed, name, city, state ORDER BY decided_at DESC)
+  FROM decided WHERE verdict = 'match'
+  UNION ALL
+  SELECT feed, name, city, state, 'none', NULL, NULL, NULL, 2, 1 FROM venues
+)
+SELECT v.feed, v.name, v.city, v.state, source, theater_name, theater_city, theater_state
+FROM venues v JOIN placed p USING (feed, name, city, state)
+QUALIFY row_number() OVER (PARTITION BY v.feed, v.name, v.city, v.state ORDER BY place, turn) = 1
+"""

@@ -29,7 +29,7 @@ CSV_OPTIONS = {
 }
 # Ids are never null, so the reader's null marker is a character no text line
 # holds; an empty quoted field then reads back as an empty id.
-_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0000", "mode": "FAILFAST"}
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0000", "mode": "FAILFAST"}
 
 
 def write_segments(
@@ -69,7 +69,7 @@ def read_segments(spark: SparkSession, out_root: str, names=SEGMENTS) -> DataFra
     """The exported segments read back as (segment, device)."""
     root = out_root.rstrip("/")
     reader = spark.read.schema("device string")
-    for key, value in _READ_OPTIONS.items():
+    for key, value in READ_OPTIONS.items():
         if value is not None:
             reader = reader.option(key, value)
     parts = [

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import strict_date
 from marquee.functions.fields import field, jvm_trim, split_fields, strict_int
 from marquee.sources.layouts import CATALOG, FEED_A, FEED_B, LineLayout
 
@@ -115,6 +116,23 @@ def rejected_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
     )
 
 
+def undated_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
+    """Visit lines that are wide enough but have no valid visit date, header lines among them.
+
+    Columns as :func:`rejected_lines`, with the reason ``'undated'``.
+    """
+    date = field(_FIELDS, dict(layout.columns)["date"])
+    wide = with_fields(lines, layout).where(F.size(_FIELDS) >= layout.min_fields)
+    return wide.where(strict_date(date).isNull()).select(
+        F.lit(layout.source).alias("source"),
+        "src_file",
+        F.col("line_no").cast("long").alias("line_no"),
+        F.size(_FIELDS).cast("int").alias("fields"),
+        F.lit("undated").alias("reason"),
+        "line",
+    )
+
+
 def parse_feed_a(lines: DataFrame) -> DataFrame:
     """Partner A visits: src_file, line_no, received_at, device, type, date, daytype, name, city, state."""
     return parse_lines(lines, FEED_A)
