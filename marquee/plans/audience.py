@@ -10,7 +10,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import attribution, calendar, lookalike, shared_audience, sketches
+from marquee.operators import (
+    attribution,
+    calendar,
+    lookalike,
+    name_clusters,
+    shared_audience,
+    sketches,
+)
 from marquee.plans.venue_matching import VenueMatching
 from marquee.plans.workspace import stored
 
@@ -65,6 +72,11 @@ def theater_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
     return attribution.spelling_variants(m.best, m.venues)
 
 
+def clustered_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The spellings of one place across both feeds, as clusters of similar names."""
+    return name_clusters.venue_name_clusters(_m(spark, base_dir).venues, stored)
+
+
 def unmatched_theaters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog theaters no feed venue matched."""
     m = _m(spark, base_dir)
