@@ -554,3 +554,9 @@ SELECT v.feed, v.name, v.city, v.state, source, theater_name, theater_city, thea
 FROM venues v JOIN placed p USING (feed, name, city, state)
 QUALIFY row_number() OVER (PARTITION BY v.feed, v.name, v.city, v.state ORDER BY place, turn) = 1
 """
+
+DAILY_REACH_ON_TIME_SQL = DATED_VISITS_SQL + """
+SELECT segment, visit_date, count(DISTINCT device) AS devices, count(*) AS visits
+FROM dated_matched
+WHERE epoch_us(received_at) < epoch_us(CAST(visit_date + 4 AS TIMESTAMP)) GROUP BY 1, 2
+"""

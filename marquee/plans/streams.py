@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.venues import assign_tiers
 from marquee.plans.incremental import SegmentMembership
 from marquee.plans.workspace import run_dir
 from marquee.sources import lines as src
 from marquee.streaming import audit as audit_stream
 from marquee.streaming import segments as seg_stream
+from marquee.streaming.daily_reach import DailyReachStream
 from marquee.streaming.segments import SegmentStream
 
 SEGMENT_SCHEMA = "segment string, device string"
@@ -70,6 +72,15 @@ def streamed_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_stream.read_audit(spark, root)
 
 
+def streamed_daily_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily reach of visits that landed on time, closed day by day as lines stream in."""
+    tiers = assign_tiers(src.parse_catalog(src.read_landed(spark, base_dir, "catalog")))
+    job = DailyReachStream(spark, run_dir(spark, "stream_daily_reach"), tiers)
+    job.start(*_feeds(spark, base_dir)).awaitTermination()
+    job.close_all()
+    return job.reach()
+
+
 def upserted_membership(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge each delivery day into a new membership table."""
     table = SegmentMembership(

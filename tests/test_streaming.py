@@ -1,17 +1,21 @@
 """Streams over chunked landings converge to the batch results whatever the batching."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import strict_date
 from marquee.operators import audit
 from marquee.plans import VenueMatching, audits, reports, streams
 from marquee.plans.incremental import SegmentMembership
-from marquee.sources import read_landed
+from marquee.operators.venues import assign_tiers
+from marquee.sources import parse_catalog, read_landed
 from marquee.streaming import audit as audit_stream
 from marquee.streaming import segments as seg_stream
+from marquee.streaming.daily_reach import DailyReachStream
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +143,65 @@ def test_upsert_counts_files_that_land_late(spark, small_dir, tmp_path):
     once = SegmentMembership(spark, str(tmp_path / "once"), catalog)
     once.merge_pending(tab, pipe)
     assert sorted(late.membership().collect()) == sorted(once.membership().collect())
+
+
+@pytest.mark.parametrize("per_trigger", [2, 5])
+def test_daily_reach_does_not_depend_on_batches_or_restarts(spark, small_dir, landing, tmp_path, per_trigger):
+    schema = read_landed(spark, small_dir, "a").schema
+    tiers = assign_tiers(parse_catalog(read_landed(spark, small_dir, "catalog")))
+    job = DailyReachStream(spark, str(tmp_path / "job"), tiers)
+    take_in, failures = job.take_in, [1]
+
+    def stops_once(lines, batch):
+        take_in(lines, batch)
+        if batch in failures:
+            failures.clear()
+            raise RuntimeError("made up for the test: stopped before the batch was committed")
+
+    job.take_in = stops_once
+    feeds = [_stream(spark, str(landing / table), schema, per_trigger) for table in ("tab", "pipe")]
+    with pytest.raises(StreamingQueryException):
+        job.start(*feeds).awaitTermination()
+    resumed = DailyReachStream(spark, str(tmp_path / "job"), tiers)
+    resumed.start(*feeds).awaitTermination()
+
+    visits = VenueMatching.from_landed(spark, small_dir).matched()
+    dated = visits.withColumn("visit_date", strict_date("date")).where("visit_date is not null")
+    on_time = dated.where("received_at < timestamp(date_add(visit_date, 4))")
+    batch = on_time.groupBy("segment", "visit_date").agg(F.count_distinct("device"), F.count("*"))
+    expected = {tuple(r) for r in batch.collect()}
+    last = visits.agg(F.max("received_at")).first()[0].date() - dt.timedelta(4)
+    assert {tuple(r) for r in resumed.reach().collect()} == {r for r in expected if r[1] <= last}
+    resumed.close_all()
+    assert {tuple(r) for r in resumed.reach().collect()} == expected
+    both = VenueMatching.from_landed(spark, small_dir).visits.where(strict_date("date").isNotNull())
+    late = both.where("received_at is null or received_at >= timestamp(date_add(date(date), 4))")
+    assert resumed.late_lines().count() == late.count() > 0
+
+
+def test_a_day_is_published_when_its_allowance_has_passed(spark, tmp_path):
+    catalog = spark.createDataFrame([(1, "1\tC\tRex\tA\tAmes\tIA\tx\t9")], "line_no long, line string")
+    job = DailyReachStream(spark, str(tmp_path), assign_tiers(parse_catalog(catalog)))
+
+    def land(batch, *rows):
+        lines = [
+            ("a", "f", i, received, "\t".join([device, "idfa", date, "weekday", name, city, "IA"]))
+            for i, (received, device, date, name, city) in enumerate(rows)
+        ]
+        job.take_in(spark.createDataFrame(lines, "feed string, src_file string, line_no long, received_at timestamp, line string"), batch)
+        return {(r.segment, r.visit_date.day, r.devices, r.visits) for r in job.reach().where("segment = 'whole'").collect()}
+
+    day = [dt.datetime(2025, 3, d) for d in range(1, 12)]
+    almost = day[4] - dt.timedelta(seconds=1)
+    assert land(0, (almost, "x", "2025-03-01", "Rex", "Ames"), (almost, "x", "2025-03-02", "Rex", "Ames")) == set()
+    # Midnight after the third day closes the first, and is itself too late for it.
+    assert land(1, (day[4], "y", "2025-03-01", "Rex", "Ames"), (None, "z", "2025-03-01", "Rex", "Ames")) == {("whole", 1, 1, 1)}
+    assert {r.device for r in job.late_lines().collect()} == {"y", "z"}
+    # A line that was read late but landed on time changes the closed day; batches may be repeated.
+    for _ in range(2):
+        assert land(2, (day[1], "y", "2025-03-01", "rex", "Reno"), (day[5], "z", "2025-03-09", "Rex", "Ames")) == {
+            ("whole", 1, 1, 1),
+            ("whole", 2, 1, 1),
+        }
+    # The name "rex" is accepted only now, and selects the earlier visit elsewhere too.
+    assert ("whole", 1, 2, 2) in land(3, (day[6], "q", "2025-03-05", "rex", "Ames"))
