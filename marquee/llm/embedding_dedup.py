@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.links import (
@@ -65,15 +65,69 @@ def table_keys(vectors: np.ndarray, rotations: np.ndarray, bits: int, tables: in
     return np.concatenate(keys, axis=1)[:, :tables]
 
 
-def usable_vectors(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Rows with a label and a finite, non-zero vector of the table's usual length; that length."""
-    x = F.col("embedding")
-    sizes = rows.filter(x.isNotNull()).groupBy(F.size(x).alias("size")).count()
-    usual = sizes.orderBy(F.desc("count"), F.desc("size")).first()
-    size = usual["size"] if usual else 0
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = F.col("label").isNotNull() & (F.size(x) == size) & finite & F.exists(x, lambda v: v != 0)
-    return rows.filter(usable), size
+def usable(vector: Column) -> Column:
+    """True for finite vectors other than zero."""
+    finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
+
+
+class BinaryCodes:
+    """The keys of vectors of any length, with rotations learned from a sample for each length.
+
+    Where the sample has no vectors of a length, the rotations are random, which needs no more tables.
+    """
+
+    def __init__(self, rows: int, sample: list[np.ndarray]):
+        self.rows = rows
+        self.by_size: dict[int, np.ndarray] = {}
+        for size in {len(vector) for vector in sample}:
+            vectors = np.stack([vector for vector in sample if len(vector) == size]).astype(float)
+            self.by_size[size] = self._rotations(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+
+    def _rotations(self, vectors: np.ndarray) -> np.ndarray:
+        size = vectors.shape[1]
+        bits, tables = key_layout(self.rows, size)
+        return np.stack([learn_rotation(vectors, seed) for seed in range(-(-tables // (size // bits)))])
+
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        size = vectors.shape[1]
+        if size not in self.by_size:
+            self.by_size[size] = self._rotations(np.eye(size))
+        return table_keys(vectors, self.by_size[size], *key_layout(self.rows, size))
+
+
+def of_one_length(frame: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Parts of the frame whose vectors are equally long, in the frame's order, with their vectors."""
+    lengths = frame["embedding"].map(len)
+    for length in lengths.unique():
+        part = frame[lengths == length].reset_index(drop=True)
+        yield part, np.frombuffer(b"".join(part["embedding"])).reshape(len(part), -1)
+
+
+def compared_part(frame: pd.DataFrame, vectors: np.ndarray) -> pd.DataFrame:
+    """Link counts, and edges that connect what is linked, of rows with these unit vectors."""
+    keys, label = np.stack(frame["keys"]), frame["label"].to_numpy()
+    table, ids = frame["table"].to_numpy(), frame["class_id"].to_numpy()
+    lefts, rights = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for left, right in pairs_at_distance(frame):
+        first = (keys[left] == keys[right]).argmax(1) == table[left]
+        left, right = left[first], right[first]
+        cosine = np.einsum("ij,ij->i", vectors[left], vectors[right])
+        linked = (cosine >= THRESHOLD) & (label[left] == label[right])
+        lefts.append(left[linked])
+        rights.append(right[linked])
+    left, right = np.concatenate(lefts), np.concatenate(rights)
+    ends, others = np.concatenate([left, right]), np.concatenate([right, left])
+    links = np.bincount(ends, frame["copies"].to_numpy()[others], len(ids)).astype(np.int64)
+    at = np.flatnonzero(links)
+    nodes, roots = star_edges(ids, left, right)
+    return pd.DataFrame(
+        {
+            "node": np.concatenate([ids[at], nodes]),
+            "other": np.concatenate([ids[at], roots]),
+            "links": np.concatenate([links[at], np.zeros(len(nodes), np.int64)]),
+        }
+    )
 
 
 def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
@@ -83,18 +137,17 @@ def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
     reaches ``THRESHOLD``.  ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest vec_id that links lead to, and that vector is kept.
     Equal vectors are compared once for all their copies.  A vector links with nothing
-    when it or its label is null, when it is zero, when it holds a null or a
-    non-finite component, or when it has another length than most of the table.
+    when it or its label is null, when it is zero, or when it holds a null or a
+    non-finite component.  Vectors of different lengths do not link.  Rows that repeat a vec_id
+    count as vectors of their own.
     """
     rows = rows.select(F.col("vec_id").cast("long"), "embedding", "label")
-    usable, size = usable_vectors(rows)
-    keyed = usable.withColumn(
-        "vector_key",
-        F.concat_ws(":", "label", F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")),
-    )
+    key = F.concat_ws(":", "label", F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
+    compared = F.col("label").isNotNull() & usable(F.col("embedding"))
+    keyed = rows.withColumn("vector_key", F.when(compared, key))
     members = saved(keyed.select("vec_id", "vector_key"), "members")
     classes = saved(
-        keyed.groupBy("vector_key").agg(
+        keyed.filter("vector_key is not null").groupBy("vector_key").agg(
             F.min("vec_id").alias("class_id"),
             F.count(F.lit(1)).alias("copies"),
             F.first("label").alias("label"),
@@ -103,23 +156,17 @@ def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
         "vectors",
     )
     count = classes.count()
-    bits, tables = key_layout(count, max(size, 1))
     share = min(1.0, 1.2 * SAMPLE_ROWS / max(count, 1))
     sample = classes.select("embedding").sample(share, seed=1).limit(SAMPLE_ROWS).toPandas()
     if sample.empty:
         sample = classes.select("embedding").limit(1).toPandas()
-    rotations = np.zeros((0, size, size))
-    if not sample.empty:
-        fitted = np.stack(sample["embedding"]).astype(float)
-        fitted /= np.linalg.norm(fitted, axis=1, keepdims=True)
-        rotations = np.stack([learn_rotation(fitted, seed) for seed in range(-(-tables // (size // bits)))])
+    codes = BinaryCodes(count, list(sample["embedding"]))
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            if len(frame):
-                vectors = np.stack(frame["embedding"]).astype(float)
-                keys = table_keys(vectors, rotations, bits, tables)
-                yield frame.assign(keys=list(keys), embedding=[v.tobytes() for v in vectors])
+            frame = frame.assign(embedding=[np.asarray(v, float).tobytes() for v in frame["embedding"]])
+            for part, vectors in of_one_length(frame):
+                yield part.assign(keys=list(codes.keys(vectors)))
 
     indexed = saved(
         classes.drop("vector_key").mapInPandas(
@@ -130,33 +177,12 @@ def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames):
-            vectors = np.frombuffer(b"".join(frame["embedding"])).reshape(len(frame), -1)
-            vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            keys, label = np.stack(frame["keys"]), frame["label"].to_numpy()
-            table, ids = frame["table"].to_numpy(), frame["class_id"].to_numpy()
-            lefts, rights = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for left, right in pairs_at_distance(frame):
-                first = (keys[left] == keys[right]).argmax(1) == table[left]
-                left, right = left[first], right[first]
-                cosine = np.einsum("ij,ij->i", vectors[left], vectors[right])
-                linked = (cosine >= THRESHOLD) & (label[left] == label[right])
-                lefts.append(left[linked])
-                rights.append(right[linked])
-            left, right = np.concatenate(lefts), np.concatenate(rights)
-            ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-            links = np.bincount(ends, frame["copies"].to_numpy()[others], len(ids)).astype(np.int64)
-            at = np.flatnonzero(links)
-            nodes, roots = star_edges(ids, left, right)
-            yield pd.DataFrame(
-                {
-                    "node": np.concatenate([ids[at], nodes]),
-                    "other": np.concatenate([ids[at], roots]),
-                    "links": np.concatenate([links[at], np.zeros(len(nodes), np.int64)]),
-                }
-            )
-
-    buckets = indexed.select("class_id", "label", F.posexplode("keys").alias("table", "key")).select(
-        "class_id", "table", F.xxhash64("label", "table", "key").alias("bucket")
+            for part, vectors in of_one_length(frame):
+                yield compared_part(part, vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+
+    size = F.octet_length("embedding").alias("size")
+    buckets = indexed.select("class_id", "label", size, F.posexplode("keys").alias("table", "key")).select(
+        "class_id", "table", F.xxhash64("label", "size", "table", "key").alias("bucket")
     )
     dealt = deal_blocks(buckets, "bucket", "class_id", BLOCK_ROWS, indexed)
     links = saved(dealt.mapInPandas(compare, "node long, other long, links long"), "links")
@@ -169,9 +195,8 @@ def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
         .filter("copies > 1 or links > 0"),
         "known",
     )
-    answered = saved(sized_join(members, known, "vector_key"), "answered")
     component = F.coalesce("group_id", "class_id", "vec_id")
-    return sized_join(rows.select("vec_id"), answered, "vec_id", "left").select(
+    return sized_join(members, known, "vector_key", "left").select(
         "vec_id",
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).alias("n_links"),
         component.alias("component_id"),

@@ -115,7 +115,10 @@ def shared_texts(batch: DataFrame, groups: DataFrame, snapshot: Snapshot) -> Dat
     matches = saved(screened(groups, snapshot).join(known, "text_sha256"), "matches")
     new = _kept_texts(batch, matches, "keep_id", "new_text")
     old = _kept_texts(snapshot.documents, matches, "old_id", "old_text")
-    equal = new.join(old, "text_sha256").filter("new_text = old_text").select("text_sha256").distinct()
+    equal = new.join(old, "text_sha256").filter("new_text = old_text").select("text_sha256")
+    # Texts that have no doc_id on one side cannot be fetched, so their digests decide.
+    nameless = matches.filter("keep_id is null or old_id is null").select("text_sha256")
+    equal = equal.union(nameless).distinct()
     return matches.join(equal, "text_sha256").select(
         "text_sha256",
         F.greatest("keep_id", "old_id").alias("joint_id"),

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import saved, sized_join
-
-MAX_ROUNDS = 60
+from marquee.operators import components
 
 
 def deal_blocks(
@@ -104,40 +103,7 @@ def star_edges(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each linked node.
 
-    ``edges`` has the columns ``node`` and ``other``.  Nodes that are the smallest
-    of their component have no row.  Each round moves every node's edges to the
-    smallest node around it, first among larger, then among smaller neighbours,
-    until nothing changes; rounds grow with the logarithm of the longest chain.
+    ``edges`` has the columns ``node`` and ``other``.  Nodes that are the smallest of their
+    component have no row.
     """
-    edges = saved(
-        edges.filter("node <> other")
-        .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("component"))
-        .distinct(),
-        "edges",
-    )
-    print_of = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component") % 1_000_003)).first()
-    for _ in range(MAX_ROUNDS):
-        if not print_of[0]:
-            return edges
-        both = edges.union(edges.select("component", "node"))
-        around = both.groupBy("node").agg(F.min("component").alias("low"))
-        outer = (
-            both.join(around, "node")
-            .filter("component > node")
-            .select(F.col("component").alias("node"), F.least("node", "low").alias("component"))
-            .distinct()
-        )
-        low = outer.groupBy("node").agg(F.min("component").alias("low"))
-        inner = outer.join(low, "node")
-        edges = saved(
-            inner.select("node", F.col("low").alias("component"))
-            .union(inner.filter("component <> low").select("component", "low"))
-            .distinct(),
-            "edges",
-        )
-        before, print_of = print_of, edges.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("node", "component") % 1_000_003)
-        ).first()
-        if print_of == before:
-            return edges
-    raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
+    return components.connected_components(edges, lambda table: saved(table, "components"))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import read_table, saved, sized_join
 
 BLOCK_CHARS = 100_000
-# Weights are rounded to so many parts in all, at least one for each source.
+# Weights are rounded to so many parts in all, and at least so many for each source on average.
 WEIGHT_PARTS = 1000
+PARTS_PER_SOURCE = 10
 # Default weights follow the sources' volumes to this power: small sources gain.
 EVENNESS = 0.7
 SHARDS = 1024
@@ -70,7 +71,8 @@ def whole_weights(volumes: dict, targets: dict | None) -> dict:
     """Target weights as whole parts; a source without a target gets the smallest part."""
     wanted = targets or {source: volume**EVENNESS for source, volume in volumes.items()}
     total = sum(wanted.get(source, 0) for source in volumes) or 1
-    return {s: max(1, round(WEIGHT_PARTS * wanted.get(s, 0) / total)) for s in volumes}
+    parts = max(WEIGHT_PARTS, PARTS_PER_SOURCE * len(volumes))
+    return {s: max(1, round(parts * wanted.get(s, 0) / total)) for s in volumes}
 
 
 def mixed_order(docs: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:

@@ -210,16 +210,8 @@ def verified_links(docs: DataFrame, hoods: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document with the documents that are similar to it, counted and grouped.
-
-    Columns: doc_id; class_id, the smallest doc_id with the same n-grams; n_links, the
-    other documents whose similarity reaches ``THRESHOLD``; linked_classes, how many other
-    classes these make up; group_id, the smallest doc_id that links lead to; kept, true for
-    the one document of each group that stays.  Documents with no words (null or blank
-    texts) link with nothing and stay.  Rows without a doc_id are left out of the
-    comparison and of the result.  An empty table gives no rows.
-    """
+def _near_duplicates(docs: DataFrame) -> DataFrame:
+    """As :func:`near_duplicates`, for documents whose doc_ids are all different."""
     signed = saved(signatures(docs), "signatures")
     classes = saved(text_classes(signed), "classes")
     copies = classes.select("class_id", "copies")
@@ -247,6 +239,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per document with the documents that are similar to it, counted and grouped.
+
+    Columns: doc_id; class_id, the smallest doc_id with the same n-grams; n_links, the
+    other documents whose similarity reaches ``THRESHOLD``; linked_classes, how many other
+    classes these make up; group_id, the smallest doc_id that links lead to; kept, true for
+    the one document of each group that stays.  Documents with no words (null or blank
+    texts) link with nothing and stay.  Rows are told apart even if
+    their doc_id is null or repeated: each counts as a document, ``class_id`` and ``group_id``
+    are the smallest doc_ids there (null if there are none), and one row of each group is kept.
+    An empty table gives no rows.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return _near_duplicates(docs)
+    # Numbers in order of doc_id stand for the rows.
+    ordered = docs.select("doc_id", "text").orderBy(F.col("doc_id").asc_nulls_last())
+    numbered = saved(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    found = saved(_near_duplicates(numbered.select(F.col("row").alias("doc_id"), "text")), "found")
+    for column in ("doc_id", "class_id", "group_id"):
+        names = numbered.select(F.col("row").alias(column), F.col("doc_id").cast("long").alias("_name"))
+        named = sized_join(found, names, column).withColumn(column, F.col("_name"))
+        found = named.select("doc_id", "class_id", "n_links", "linked_classes", "group_id", "kept")
+    return found
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near duplicates among all documents."""
     return near_duplicates(read_table(spark, base_dir, "documents"))

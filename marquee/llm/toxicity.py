@@ -106,7 +106,7 @@ class ToxicityModel:
         own = [self.evidence.word_inputs(np.eye(2, dtype=np.int32)[label]) for label in (0, 1)]
         by_label = [[text for text, of in zip(texts, target, strict=True) if of == label] for label in (0, 1)]
         for label in (0, 1):
-            for _, rows in own[label].rows(by_label[label]):
+            for _, rows in own[label].rows(by_label[label], STRIDE):
                 inputs = own[label].numbers[windows(rows)]
                 strongest = inputs.sum(2).max(1).argmax()
                 for at in {strongest} if label else {strongest, random.integers(len(inputs))}:
@@ -137,7 +137,7 @@ class ToxicityModel:
             places.clear()
 
         size = 0
-        for at, rows in words.rows(texts):
+        for at, rows in words.rows(texts, STRIDE):
             waiting.append(words.numbers[windows(rows)])
             places.append(at)
             size += len(waiting[-1])

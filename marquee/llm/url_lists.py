@@ -15,15 +15,27 @@ from marquee.llm.tables import saved, sized_join
 PATH_PARTS = r"[?#].*$"
 
 
+def plain_url(url: Column) -> Column:
+    """Host and path of a URL or a list entry, without scheme, user, port and empty path parts.
+
+    The host is in lower case; the path keeps its case.
+    """
+    bare = F.regexp_replace(F.trim(url), r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?", "")
+    parts = F.filter(F.split(F.regexp_replace(bare, PATH_PARTS, ""), "/"), lambda p: p != "")
+    host = F.regexp_replace(F.lower(F.get(parts, F.lit(0))), r":[0-9]*$|\.$", "")
+    return F.concat_ws("/", host, F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))))
+
+
 def entry_intervals(changes: DataFrame) -> DataFrame:
     """(list_name, entry, valid_from, valid_to) from dated additions and removals.
 
     ``changes`` has list_name, entry, added (boolean) and changed_at.  An entry holds from an
     addition up to the next removal.  Repeated additions change nothing, and of an
-    addition and a removal at the same time the removal counts.  Rows with a null in any
+    addition and a removal at the same time the removal counts.  Entries may be written as
+    domains, domains with a path, or whole URLs.  Rows with a null in any
     of the four columns are left out.
     """
-    rows = changes.select("list_name", F.lower("entry").alias("entry"), "added", "changed_at").dropna()
+    rows = changes.select("list_name", plain_url(F.col("entry")).alias("entry"), "added", "changed_at").dropna()
     rows = rows.groupBy("list_name", "entry", "changed_at").agg(F.min("added").alias("added"))
     by_entry = Window.partitionBy("list_name", "entry").orderBy("changed_at")
     turns = rows.withColumn("before", F.lag("added", 1, False).over(by_entry)).filter("added <> before")
@@ -36,9 +48,8 @@ def entry_intervals(changes: DataFrame) -> DataFrame:
 
 def url_keys(url: Column) -> Column:
     """What an entry may say to match a URL: a domain at or above its host, or host and path start."""
-    bare = F.regexp_replace(F.regexp_replace(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?", ""), PATH_PARTS, "")
-    parts = F.filter(F.split(bare, "/"), lambda p: p != "")
-    host = F.split(F.regexp_replace(F.element_at(parts, 1), r":[0-9]*$|\.$", ""), r"\.")
+    parts = F.filter(F.split(plain_url(url), "/"), lambda p: p != "")
+    host = F.split(F.element_at(parts, 1), r"\.")
     domains = F.transform(
         F.sequence(F.lit(1), F.size(host)), lambda i: F.array_join(F.slice(host, i, F.size(host)), ".")
     )

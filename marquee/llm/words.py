@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -11,14 +12,16 @@ import numpy as np
 MAX_WORDS = 150_000
 TEXT_WORDS = 200_000
 
+# Word characters that are no letters, such as fractions and raised digits.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
 _SYMBOLS = re.compile(r"[^\w\n]+|_+")
-_SYMBOLS_AND_DIGITS = re.compile(r"[^\w\n]+|[\d_]+")
+_SYMBOLS_AND_NUMERALS = re.compile(rf"[^\w\n]+|[_{_NUMERALS}]+")
 
 
 def plain_words(words: Iterable[str], digits: bool = True) -> list[str]:
-    """The words in lower case, without symbols and, if so asked, without digits."""
+    """The words in lower case, without symbols and, if so asked, without digits and other numerals."""
     joined = "\n".join(words).lower()
-    return (_SYMBOLS if digits else _SYMBOLS_AND_DIGITS).sub("", joined).split("\n")
+    return (_SYMBOLS if digits else _SYMBOLS_AND_NUMERALS).sub("", joined).split("\n")
 
 
 def ngram_slots(
@@ -61,17 +64,17 @@ class WordTable:
             self.row_of.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
             self.numbers = np.concatenate([self.numbers, self.describe(new).astype(np.float32)])
 
-    def rows(self, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
+    def rows(self, texts: list[str | None], overlap: int = 0) -> Iterator[tuple[int, np.ndarray]]:
         """(place in the list, rows of the text's words) for texts with words.
 
         ``numbers`` holds the rows of a text until the next one is asked for.  A very long text comes in several
-        parts, one after the other.
+        parts, one after the other; each begins with the last ``overlap`` words of the one before.
         """
         waiting: list[tuple[int, list[str]]] = []
         size = 0
         for i, text in enumerate([*texts, None]):
             words = (text or "").split()
-            waiting += [(i, words[at : at + TEXT_WORDS]) for at in range(0, len(words), TEXT_WORDS)]
+            waiting += [(i, words[max(at - overlap, 0) : at + TEXT_WORDS]) for at in range(0, len(words), TEXT_WORDS)]
             size += len(words)
             if waiting and (size >= TEXT_WORDS or i == len(texts)):
                 if len(self.row_of) > MAX_WORDS:
