@@ -8,7 +8,8 @@ come from ``spark-submit``.
 
 Examples::
 
-    spark-submit -m marquee.plans.segment_job --text \\
+    zip -r marquee.zip marquee
+    spark-submit --py-files marquee.zip marquee/plans/segment_job.py --text \\
         --feed-a 's3a://bucket/partner_a/*/*.tsv.gz' --feed-b 's3a://bucket/partner_b/*/*.csv.gz' \\
         --catalog s3a://bucket/theaters.txt --out s3a://bucket/segments
 
