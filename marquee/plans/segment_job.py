@@ -15,15 +15,22 @@ Examples::
 
     python -m marquee.plans.segment_job --landed /data/landed --out /data/segments \\
         --bounds 99 249 --threshold 0.2 --rule venue
+
+    python -m marquee.plans.segment_job --landed /data/landed --out /data/week --anchor 2025-08-15
+
+With ``--anchor`` it delivers one week instead: for each segment, the devices to add, keep and
+remove, comparing the seven days before that date with the seven days before those.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
 
+from marquee.plans.deliveries import deliver_week, weekly_changes
 from marquee.plans.reports import run_segment_export
 from marquee.plans.venue_matching import MatchParams, VenueMatching
 
@@ -42,7 +49,10 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--rule", choices=["name", "venue"], default="name")
     p.add_argument("--one-per-block", action="store_true")
     p.add_argument("--multi-file", action="store_true", help="let large segments use many files")
+    p.add_argument("--anchor", type=dt.date.fromisoformat, help="deliver the week before this date")
     args = p.parse_args(argv)
+    if args.anchor and (args.rule != "name" or args.multi_file):
+        p.error("--anchor selects visits by name and writes one file a list")
     if args.text and not (args.feed_a and args.feed_b and args.catalog):
         p.error("--text needs --feed-a, --feed-b and --catalog")
     return args
@@ -58,6 +68,10 @@ def main(argv: list[str] | None = None) -> int:
         job = VenueMatching.from_text(spark, args.feed_a, args.feed_b, args.catalog, params)
     else:
         job = VenueMatching.from_landed(spark, args.landed, params)
+    if args.anchor:
+        for row in deliver_week(weekly_changes(job, args.anchor), args.out).collect():
+            print(f"{row.segment}\t{row.action}\t{row.devices}")
+        return 0
     sizes = run_segment_export(job, args.out, args.rule, single_file=not args.multi_file)
     for row in sizes.collect():
         print(f"{row.segment}\t{row.devices}")

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from marquee.operators import attribution, audit, calendar, reviews, shared_audience
-from marquee.plans import VenueMatching, deliveries, sql_views
+from marquee.plans import VenueMatching, deliveries, segment_job, sql_views
 from marquee.plans.visit_history import VisitHistory
 from marquee.sinks.market_csv import read_counts, read_markets, write_markets
 
@@ -232,3 +232,15 @@ def test_devices_in_different_case_are_linked(spark):
         ("cd", ["Cd"], 1, ["Cd", "cd"], 2, False),
     ]
     assert dict(map(tuple, audit.case_link_summary(visits, links).collect())) == {"exact": 2, "lost": 1}
+
+
+def test_command_line_delivers_a_week(spark, small_dir, tmp_path, capsys):
+    args = ["--landed", small_dir, "--out", str(tmp_path), "--anchor", "2025-08-15"]
+    assert segment_job.main(args) == 0
+    sizes = {tuple(line.split("\t")[:2]): int(line.split("\t")[2]) for line in capsys.readouterr().out.splitlines()}
+    change = calendar.weekly_segment_change(
+        calendar.weekly_segments(VenueMatching.from_landed(spark, small_dir).matched(), "2025-08-15")
+    )
+    assert len(sizes) == 12
+    for row in change.collect():
+        assert tuple(row)[1:] == tuple(sizes[row.segment, action] for action in ("keep", "add", "remove"))
