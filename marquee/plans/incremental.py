@@ -1,34 +1,40 @@
-"""Incremental upsert of segment membership, kept per delivery day.
+"""Incremental upsert of segment membership, one delivery day at a time.
 
 The membership table holds one row per (segment, device) with the first landing
-time of a selected visit and the number of selected visit lines.  For each
-delivery day (the day is in the file path, ``dt=YYYY-MM-DD``) the state holds the
-first landing and line count of each (feed, name, device), with repeated landings of
-a line removed, and the names that the day's venues are accepted under.
-
-When lines land for a day that was merged before, that day alone is computed again
-and its new state replaces the old one, so late files count and merging an unchanged
-day changes nothing.  Membership follows from the current state of all days.
-
-Every step writes its state under ``step=K`` and finally a marker with its days and
-their landed lines.  State without a marker is ignored and overwritten, so a step
-that stopped half-way is redone on restart.
+time of a selected visit and the number of selected visit lines.  Beside it, the state
+holds for each delivery day (the day is in the file path, ``dt=YYYY-MM-DD``) the first
+landing and line count of each (feed, name, device), with repeated landings of a line
+removed, and the names that the day's venues are accepted under.
+
+Merging a day computes the rows of the devices that it touches and carries all others
+over: devices seen on that day, and those seen at a venue name whose acceptance the day
+changes.  When lines land for a day that was merged before, or the catalog or threshold
+changes, the day's new state replaces the old one; merging an unchanged day changes nothing.
+
+A merge ends with a marker that names its days, their landed lines, and the state and
+table that count from then on.  Whatever lacks a marker is ignored, so a merge that
+stopped half-way is redone on restart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.names import DEFAULT_THRESHOLD
 from marquee.operators import matching, venues
 from marquee.operators.audit import dedup_landed_lines
-from marquee.operators.joins import bounded_join
 from marquee.sources import lines as src
 
 MEMBERSHIP_SCHEMA = "segment string, device string, first_received timestamp, selected_visits bigint"
+MARKER_SCHEMA = "step int, day date, state int, lines bigint, rules string"
+STATE_SCHEMAS = {
+    "name_stats": "day date, feed string, name string, device string, first_received timestamp, lines bigint",
+    "accepted": "day date, feed string, segment string, name string",
+}
 # Lines whose path carries no delivery day are merged with the earliest step.
 UNDATED = dt.date(1900, 1, 1)
 
@@ -56,81 +62,113 @@ class SegmentMembership:
         self.tiers = venues.assign_tiers(src.parse_catalog(catalog_lines), bounds)
         self.threshold = threshold
 
-    # ---- state folders ---------------------------------------------------------------
+    # ---- stored tables ---------------------------------------------------------------
 
     def _path(self, table: str, step: int | None = None) -> str:
         base = f"{self.root}/{table}"
         return base if step is None else f"{base}/step={step}"
 
-    def _hadoop_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+    def _file_system(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
-    def merged_steps(self) -> list[int]:
-        """Steps whose marker exists, in order."""
-        if not self._hadoop_exists(self._path("steps")):
-            return []
-        rows = self.spark.read.parquet(self._path("steps")).select("step").distinct().collect()
-        return sorted(r.step for r in rows)
-
-    def _day_versions(self) -> DataFrame:
-        """(day, step, lines): the latest step of each merged day and its landed lines."""
-        if not self.merged_steps():
-            return self.spark.createDataFrame([], "day date, step int, lines bigint")
-        latest = F.max(F.struct("step", "lines")).alias("latest")
-        steps = self.spark.read.parquet(self._path("steps"))
-        return steps.groupBy("day").agg(latest).select("day", "latest.*")
+    def _merged(self) -> dict[dt.date, Row]:
+        """The latest marker of each merged day: step, day, state, lines, rules."""
+        files, path = self._file_system(self._path("steps"))
+        if not files.exists(path):
+            return {}
+        markers = self.spark.read.schema(MARKER_SCHEMA).parquet(self._path("steps")).collect()
+        return {marker.day: marker for marker in sorted(markers, key=lambda m: m.step)}
 
     def merged_days(self) -> set[dt.date]:
-        return {r.day for r in self._day_versions().collect()}
-
-    def _current(self, table: str) -> DataFrame:
-        """A state table's rows of the latest version of each day."""
-        versions = F.broadcast(self._day_versions().select("day", "step"))
-        return self.spark.read.parquet(self._path(table)).join(versions, ["day", "step"]).drop("step")
+        return set(self._merged())
 
     def membership(self) -> DataFrame:
         """The current membership table (empty before the first merge)."""
-        if not self.merged_steps():
+        return self._members(max((m.step for m in self._merged().values()), default=None))
+
+    def _members(self, step: int | None) -> DataFrame:
+        if step is None:
             return self.spark.createDataFrame([], MEMBERSHIP_SCHEMA)
-        names = self._current("accepted").select("feed", "segment", "name").distinct()
-        return (
-            bounded_join(self._current("name_stats"), names, ["feed", "name"], salt_by=["device"])
-            .groupBy("segment", "device")
-            .agg(
-                F.min("first_received").alias("first_received"),
-                F.sum("lines").cast("long").alias("selected_visits"),
-            )
-        )
+        return self.spark.read.schema(MEMBERSHIP_SCHEMA).parquet(self._path("members", step))
+
+    def _state(self, table: str, states: dict[dt.date, int]) -> DataFrame:
+        """Rows of a state table for the given days, each from the state that counts for it."""
+        schema = STATE_SCHEMAS[table]
+        if not states:
+            return self.spark.createDataFrame([], schema)
+        wanted = self.spark.createDataFrame(list(states.items()), "day date, step int")
+        stored = self.spark.read.schema(f"{schema}, step int").parquet(self._path(table))
+        return stored.join(F.broadcast(wanted), ["day", "step"], "left_semi").drop("step")
 
     # ---- merging ---------------------------------------------------------------------
 
+    @cached_property
+    def rules(self) -> str:
+        """A digest of what decides which names are accepted: the catalog's tiers and the threshold."""
+        row = F.xxhash64(*self.tiers.columns).cast("decimal(38,0)")
+        return f"{self.tiers.agg(F.sum(row)).first()[0]} {self.threshold}"
+
     def changed_days(self, tab_lines: DataFrame, pipe_lines: DataFrame) -> dict[dt.date, int]:
-        """Landed lines of each delivery day whose number differs from when it was merged."""
+        """Landed lines of each delivery day that has new ones or was merged under other rules."""
         day = delivery_day("src_file").alias("day")
         landed = tab_lines.select(day).unionByName(pipe_lines.select(day)).groupBy("day").count()
-        merged = {r.day: r.lines for r in self._day_versions().collect()}
-        return {r["day"]: r["count"] for r in landed.collect() if merged.get(r["day"]) != r["count"]}
+        merged = {day: (m.lines, m.rules) for day, m in self._merged().items()}
+        return {
+            r["day"]: r["count"]
+            for r in landed.collect()
+            if merged.get(r["day"]) != (r["count"], self.rules)
+        }
+
+    def merge(self, tab_lines: DataFrame, pipe_lines: DataFrame, days) -> list[int]:
+        """Merge those of ``days`` that have changed, in one step; returns the steps written."""
+        return self.merge_pending(tab_lines, pipe_lines, days_per_step=None, among=set(days))
 
-    def merge(self, tab_lines: DataFrame, pipe_lines: DataFrame, days) -> int | None:
-        """Compute the state of those of ``days`` that have new landings, in one step.
+    def merge_pending(
+        self,
+        tab_lines: DataFrame,
+        pipe_lines: DataFrame,
+        days_per_step: int | None = 1,
+        among: set[dt.date] | None = None,
+    ) -> list[int]:
+        """Merge the changed delivery days in order and return the steps written.
 
-        ``tab_lines`` and ``pipe_lines`` hold all lines landed so far.  Returns the step
-        number written, or None when nothing has changed.
+        ``tab_lines`` and ``pipe_lines`` hold all lines landed so far; those of the changed
+        days are parsed and matched in one pass.  Each step then upserts ``days_per_step``
+        days, or all of them if None, which suits the first load of a long history.
         """
         changed = self.changed_days(tab_lines, pipe_lines)
-        todo = {day: changed[day] for day in set(days) if day in changed}
-        return self._merge(tab_lines, pipe_lines, todo) if todo else None
-
-    def _merge(self, tab_lines: DataFrame, pipe_lines: DataFrame, todo: dict[dt.date, int]) -> int:
-        done = self.merged_steps()
-        step = (done[-1] + 1) if done else 0
+        todo = sorted(day for day in changed if among is None or day in among)
+        if not todo:
+            return []
+        merged = self._merged()
+        last = max((m.step for m in merged.values()), default=None)
+        first = 0 if last is None else last + 1
+        self._write_state(tab_lines, pipe_lines, todo, first)
+        states = {day: m.state for day, m in merged.items()}
+        size = days_per_step or len(todo)
+        steps = []
+        for start in range(0, len(todo), size):
+            days, step = todo[start : start + size], first + len(steps)
+            after = states | dict.fromkeys(days, first)
+            self._upsert(last, step, states, after, days)
+            markers = [(step, day, first, changed[day], self.rules) for day in days]
+            self.spark.createDataFrame(markers, MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self._path("steps")
+            )
+            if steps:  # the table that this run wrote just before
+                files, path = self._file_system(self._path("members", last))
+                files.delete(path, True)
+            steps.append(step)
+            states, last = after, step
+        return steps
+
+    def _write_state(self, tab_lines: DataFrame, pipe_lines: DataFrame, days: list[dt.date], step: int) -> None:
+        """Parse and match the lines of ``days`` and store what membership needs of them."""
         day = delivery_day("src_file")
         landed = (
-            tab_lines.where(day.isin(*todo)).withColumn("feed", F.lit("a"))
-            .unionByName(pipe_lines.where(day.isin(*todo)).withColumn("feed", F.lit("b")))
+            tab_lines.where(day.isin(*days)).withColumn("feed", F.lit("a"))
+            .unionByName(pipe_lines.where(day.isin(*days)).withColumn("feed", F.lit("b")))
         )
         lines = dedup_landed_lines(landed)
         visits = src.stack_visits(
@@ -150,24 +188,38 @@ class SegmentMembership:
             .select("day", "feed", "segment", "name")
             .distinct()
         )
-        stats.write.mode("overwrite").parquet(self._path("name_stats", step))
+        # Days lie together in the files, so that later steps skip the rest of them.
+        by_day = stats.hint("rebalance", "day").sortWithinPartitions("day")
+        by_day.write.mode("overwrite").parquet(self._path("name_stats", step))
         accepted.write.mode("overwrite").parquet(self._path("accepted", step))
-        rows = [(step, merged, count) for merged, count in todo.items()]
-        marker = self.spark.createDataFrame(rows, "step int, day date, lines bigint")
-        marker.write.mode("append").parquet(self._path("steps"))
-        return step
-
-    def merge_pending(
-        self, tab_lines: DataFrame, pipe_lines: DataFrame, days_per_step: int | None = None
-    ) -> list[int]:
-        """Merge every delivery day that has new landings; by default all of them in one step.
 
-        The state is kept per day either way.
-        """
-        changed = self.changed_days(tab_lines, pipe_lines)
-        pending = sorted(changed)
-        size = days_per_step or max(len(pending), 1)
-        return [
-            self._merge(tab_lines, pipe_lines, {day: changed[day] for day in pending[i : i + size]})
-            for i in range(0, len(pending), size)
-        ]
+    def _upsert(
+        self, last: int | None, step: int, before: dict[dt.date, int], after: dict[dt.date, int], days: list[dt.date]
+    ) -> None:
+        """Write the table of ``last`` anew, with the rows of all touched devices replaced."""
+
+        venue_name = ["feed", "segment", "name"]
+        names = (
+            self._state("accepted", after).select(*venue_name, F.lit(True).alias("after"))
+            .unionByName(self._state("accepted", before).select(*venue_name, F.lit(False).alias("after")))
+            .groupBy(*venue_name)
+            .agg(F.bool_or("after").alias("now"), F.bool_or(~F.col("after")).alias("earlier"))
+        )
+        stats, accepted = self._state("name_stats", after), names.where("now").select(*venue_name)
+        members = self._members(last)
+        if last is not None:
+            switched = names.where("now != earlier")
+            replaced = {day: before[day] for day in days if day in before}
+            touched = (
+                self._state("name_stats", {day: after[day] for day in days}).select("device")
+                .unionByName(self._state("name_stats", replaced).select("device"))
+                .unionByName(stats.join(switched, ["feed", "name"], "left_semi").select("device"))
+                .distinct()
+            )
+            stats = stats.join(touched, "device", "left_semi")
+            members = members.join(touched, "device", "left_anti")
+        rows = stats.join(accepted, ["feed", "name"]).groupBy("segment", "device").agg(
+            F.min("first_received").alias("first_received"),
+            F.sum("lines").cast("long").alias("selected_visits"),
+        )
+        members.unionByName(rows).write.mode("overwrite").parquet(self._path("members", step))

@@ -82,11 +82,16 @@ def streamed_daily_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upserted_membership(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge each delivery day into a new membership table."""
+    """Take on the landed history as a new membership table, as a daily job would find it.
+
+    All delivery days but the last week's are the first load, merged in one step.  Each day of
+    the last week is then upserted into that table on its own.
+    """
     table = SegmentMembership(
         spark, run_dir(spark, "segment_membership"), src.read_landed(spark, base_dir, "catalog")
     )
     tab = src.read_landed(spark, base_dir, "a")
     pipe = src.read_landed(spark, base_dir, "b")
+    table.merge(tab, pipe, sorted(table.changed_days(tab, pipe))[:-7])
     table.merge_pending(tab, pipe)
     return table.membership()

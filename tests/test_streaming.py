@@ -84,7 +84,7 @@ def test_incremental_upsert_is_idempotent_and_resumable(spark, small_dir, tmp_pa
     first = sorted(table.membership().collect())
     # Re-merging a merged day changes nothing; a new handle on the folder resumes.
     merged = sorted(table.merged_days())
-    assert table.merge(tab, pipe, merged[:1]) is None
+    assert table.merge(tab, pipe, merged[:1]) == []
     again = SegmentMembership(spark, root, catalog)
     assert again.merge_pending(tab, pipe, days_per_step=60) == []
     assert sorted(again.membership().collect()) == first
@@ -138,12 +138,51 @@ def test_upsert_counts_files_that_land_late(spark, small_dir, tmp_path):
     tab, pipe, catalog = (read_landed(spark, small_dir, s) for s in ("a", "b", "catalog"))
     early = F.coalesce(F.col("received_at") < "2025-07-01", F.lit(False))
     late = SegmentMembership(spark, str(tmp_path / "late"), catalog)
-    late.merge_pending(tab.where(early), pipe.where(early))
-    late.merge_pending(tab, pipe, days_per_step=90)
+    late.merge_pending(tab.where(early), pipe.where(early), days_per_step=None)
+    late.merge_pending(tab, pipe, days_per_step=40)
     once = SegmentMembership(spark, str(tmp_path / "once"), catalog)
-    once.merge_pending(tab, pipe)
+    once.merge_pending(tab, pipe, days_per_step=None)
     assert sorted(late.membership().collect()) == sorted(once.membership().collect())
 
+    # Under another catalog, days merged before are computed again.
+    fewer = catalog.where("line_no % 2 = 0")
+    renewed = SegmentMembership(spark, str(tmp_path / "late"), fewer)
+    assert renewed.merge_pending(tab, pipe, days_per_step=None)
+    fresh = SegmentMembership(spark, str(tmp_path / "fresh"), fewer)
+    fresh.merge_pending(tab, pipe, days_per_step=None)
+    rows = sorted(renewed.membership().collect())
+    assert rows == sorted(fresh.membership().collect()) != sorted(once.membership().collect())
+
+
+def test_upsert_of_single_days_touches_only_their_devices(spark, tmp_path):
+    def landed(rows, sep):
+        lines = [(f"x/dt=2025-03-0{day}/f{n}", n, None, sep.join(fields)) for n, (day, *fields) in enumerate(rows)]
+        return spark.createDataFrame(lines, "src_file string, line_no long, received_at timestamp, line string")
+
+    def visit(day, device, name, city):
+        return (day, device, "idfa", "2025-03-01", "weekday", name, city, "NY")
+
+    catalog = spark.createDataFrame(
+        [(1, "1\tC\tGrand Plaza\tStreet\tTroy\tNY\tArea\t10")], "line_no long, line string"
+    )
+    none = landed([], "|")
+    # The name is accepted only on day 2, in Troy; device d1 used it in another city the day before.
+    rows = [visit(1, "d1", "Grand Plaza", "Rome"), visit(1, "d2", "Elsewhere", "Troy"), visit(2, "d3", "Grand Plaza", "Troy")]
+    table = SegmentMembership(spark, str(tmp_path / "days"), catalog)
+    assert len(table.merge_pending(landed(rows[:2], "\t"), none)) == 1
+    assert table.membership().count() == 0
+    assert len(table.merge_pending(landed(rows, "\t"), none)) == 1
+    both = {("group1", "d1", 1), ("whole", "d1", 1), ("group1", "d3", 1), ("whole", "d3", 1)}
+    current = table.membership().select("segment", "device", "selected_visits")
+    assert {tuple(r) for r in current.collect()} == both
+    # Rows of untouched devices are carried over as they are stored.
+    stored = table._path("members", 1)
+    marked = table.membership().withColumn("selected_visits", F.col("selected_visits") + 100).collect()
+    spark.createDataFrame(marked, table.membership().schema).write.mode("overwrite").parquet(stored)
+    table.merge_pending(landed([*rows, visit(3, "d3", "Grand Plaza", "Troy")], "\t"), none)
+    counts = {r.device: r.selected_visits for r in table.membership().collect()}
+    assert counts == {"d1": 101, "d3": 2}
+
 
 @pytest.mark.parametrize("per_trigger", [2, 5])
 def test_daily_reach_does_not_depend_on_batches_or_restarts(spark, small_dir, landing, tmp_path, per_trigger):
