@@ -62,7 +62,7 @@ def matched_visits(
         keys,
         on,
         max_broadcast_rows=max_broadcast_rows,
-        salt_by=["device", "src_file", "line_no"],
+        salt_by=["device", "src_file", "line_no", "date"],
     )
     ordered = [c for c in MATCHED_COLUMNS if c in joined.columns]
     rest = [c for c in joined.columns if c not in ordered]

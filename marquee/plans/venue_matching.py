@@ -68,11 +68,14 @@ class VenueMatching:
         catalog_path: str,
         params: MatchParams | None = None,
     ) -> VenueMatching:
-        """Read delivered text files (plain or gzip; globs and any Hadoop URI)."""
+        """Read delivered text files (plain or gzip; globs and any Hadoop URI).
+
+        Only the catalog's lines are numbered, since ties between theaters are settled by number.
+        """
         return cls(
             src.read_text_lines(spark, feed_a_path),
             src.read_text_lines(spark, feed_b_path),
-            src.read_text_lines(spark, catalog_path),
+            src.read_text_lines(spark, catalog_path, numbered=True),
             params,
         )
 

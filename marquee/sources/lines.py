@@ -45,28 +45,27 @@ def read_landed(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, LANDED_TABLES[source]))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, *, numbered: bool = False) -> DataFrame:
     """Delivered text files as landed-line rows.
 
-    ``src_file`` is the file path and ``line_no`` the 1-based line number in
-    the file; ``received_at`` is null because plain files carry no landing
-    time.  Line numbers follow each file's byte order (split start, then
-    position within the split), so a large plain file split over many tasks
-    is still numbered correctly; a gzip file is always one task.
+    ``src_file`` is the file path; ``received_at`` is null because plain files carry no
+    landing time.  ``line_no`` is null unless ``numbered``: only then are the lines of each
+    file sorted into byte order (split start, then position within the split) to give them
+    1-based numbers, which takes a shuffle and one task per file.
     """
+    file = F.col("_metadata.file_path").alias("src_file")
+    received_at = F.lit(None).cast("timestamp").alias("received_at")
+    line = F.col("value").alias("line")
+    if not numbered:
+        return spark.read.text(path).select(file, F.lit(None).cast("long").alias("line_no"), received_at, line)
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("src_file"),
+        file,
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
+        line,
     )
     order = Window.partitionBy("src_file").orderBy("_block", "_pos")
-    return raw.select(
-        "src_file",
-        F.row_number().over(order).cast("long").alias("line_no"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-        "line",
-    )
+    return raw.select("src_file", F.row_number().over(order).cast("long").alias("line_no"), received_at, "line")
 
 
 def with_fields(lines: DataFrame, layout: LineLayout) -> DataFrame:
