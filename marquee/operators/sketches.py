@@ -93,9 +93,9 @@ def heavy_hitter_venues(visits: DataFrame, share: float = 0.005) -> DataFrame:
     sketch here; the reported count is exact.
     """
     per_venue = visits.groupBy(*VENUE_KEY).agg(F.count(F.lit(1)).alias("visits_est"))
-    totals = visits.groupBy("feed").agg(F.count(F.lit(1)).alias("_rows"))
+    totals = per_venue.groupBy("feed").agg(F.sum("visits_est").alias("_rows"))
     return (
-        per_venue.join(totals, "feed")
+        per_venue.join(F.broadcast(totals), "feed")  # one row for each of the two feeds
         .where(F.col("visits_est") >= F.lit(float(share)) * F.col("_rows"))
         .select(*VENUE_KEY, "visits_est")
     )
