@@ -22,11 +22,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strict_date(text: Column | str) -> Column:
-    """``YYYY-MM-DD`` as a DATE when it is a real calendar day, else null."""
-    text = _col(text)
-    return F.when(
-        text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
-        F.try_to_date(text, "yyyy-MM-dd"),
+    """``YYYY-MM-DD`` as a DATE when it is a real calendar day, else null.
+
+    ``text`` is used once: Spark moves a filter on the date below the parser, where each use
+    would split the line again.
+    """
+    return F.try_to_date(
+        F.regexp_extract(_col(text), r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})\z", 1), "yyyy-MM-dd"
     )
 
 

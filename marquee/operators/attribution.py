@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.fields import block_key
 from marquee.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_join
 from marquee.operators.venues import VENUE_KEY
 
@@ -38,16 +39,28 @@ def attributed_visits(
     )
 
 
-def theater_audience(attributed: DataFrame) -> DataFrame:
-    """Per catalog line: visit rows and distinct devices overall and per feed."""
-    return attributed.groupBy("line_no").agg(
-        F.first("rank").alias("rank"),
-        F.first("catalog_name").alias("catalog_name"),
-        F.first("block").alias("block"),
+def theater_audience(attributed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog line: visit rows and distinct devices overall and per feed.
+
+    Visits are first reduced to one row per theater and device; the theater's own fields are
+    looked up in the catalog for the counted lines only.
+    """
+    per_device = attributed.groupBy("line_no", "device").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.count_distinct("device").alias("devices"),
-        F.count_distinct(F.when(F.col("feed") == "a", F.col("device"))).alias("devices_a"),
-        F.count_distinct(F.when(F.col("feed") == "b", F.col("device"))).alias("devices_b"),
+        F.max(F.col("feed") == "a").alias("in_a"),
+        F.max(F.col("feed") == "b").alias("in_b"),
+    )
+    counts = per_device.groupBy("line_no").agg(
+        F.sum("visits").alias("visits"),
+        F.count(F.lit(1)).alias("devices"),
+        F.count_if("in_a").alias("devices_a"),
+        F.count_if("in_b").alias("devices_b"),
+    )
+    theaters = catalog.select(
+        "line_no", "rank", F.col("name").alias("catalog_name"), block_key("city", "state").alias("block")
+    ).dropDuplicates(["line_no"])
+    return counts.join(theaters, "line_no").select(
+        "line_no", "rank", "catalog_name", "block", "visits", "devices", "devices_a", "devices_b"
     )
 
 

@@ -35,26 +35,25 @@ def lookalike_devices(
         .distinct()
         .withColumn("member", F.lit(True))
     )
-    located = visits.select(
-        "device", block_key("city", "state").alias("block"), "src_file", "line_no"
+    # One row per device and block, so neither a busy device nor a large city brings its visits
+    # to one task.
+    places = visits.groupBy("device", block_key("city", "state").alias("block")).agg(
+        F.count(F.lit(1)).alias("visits")
     )
-    # Salted by line so that a device with a huge share of visits is spread out.
-    tagged = bounded_join(
-        located, members, ["device"], "left", salt_by=["src_file", "line_no"]
-    ).withColumn(
+    tagged = bounded_join(places, members, ["device"], "left", salt_by=["block"]).withColumn(
         "member", F.coalesce("member", F.lit(False))
     )
-    affinity = (
-        tagged.select("block", "device", "member")
-        .distinct()
-        .groupBy("block")
-        .agg((F.count(F.when(F.col("member"), 1)) / F.count(F.lit(1))).alias("affinity"))
+    affinity = tagged.groupBy("block").agg(
+        (F.count_if("member") / F.count(F.lit(1))).alias("affinity")
     )
+    others = tagged.where(~F.col("member"))
     scored = (
-        tagged.where(~F.col("member"))
-        .join(affinity, "block")
+        bounded_join(others, affinity, ["block"], salt_by=["device"])
         .groupBy("device")
-        .agg(F.avg("affinity").alias("score"), F.count(F.lit(1)).alias("visits"))
+        .agg(
+            (F.sum(F.col("affinity") * F.col("visits")) / F.sum("visits")).alias("score"),
+            F.sum("visits").alias("visits"),
+        )
     )
     return scored.where(
         (F.col("score") >= F.lit(float(min_score))) & (F.col("visits") >= F.lit(int(min_visits)))

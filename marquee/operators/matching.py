@@ -163,16 +163,14 @@ def tied_best_matches(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
 
     Columns: feed, name, city, state, segment, top_score, names (sorted).
     """
-    top = (
-        scores.where(F.col("score").isNotNull())
-        .groupBy(*VENUE_SEGMENT_KEY)
-        .agg(F.max("score").alias("top_score"))
-        .where(is_accepted("top_score", threshold))
+    by_score = (
+        scores.where(is_accepted("score", threshold))
+        .groupBy(*VENUE_SEGMENT_KEY, "score")
+        .agg(F.array_sort(F.collect_set("catalog_name")).alias("names"))
     )
-    at_top = scores.join(top, VENUE_SEGMENT_KEY).where(F.col("score") == F.col("top_score"))
     return (
-        at_top.groupBy(*VENUE_SEGMENT_KEY, "top_score")
-        .agg(F.array_sort(F.collect_set("catalog_name")).alias("names"))
-        .where(F.size("names") >= 2)
-        .select(*VENUE_SEGMENT_KEY, "top_score", "names")
+        by_score.groupBy(*VENUE_SEGMENT_KEY)
+        .agg(F.max(F.struct("score", "names")).alias("top"))
+        .where(F.size("top.names") >= 2)
+        .select(*VENUE_SEGMENT_KEY, F.col("top.score").alias("top_score"), F.col("top.names").alias("names"))
     )

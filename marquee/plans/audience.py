@@ -40,13 +40,15 @@ def _attributed(m: VenueMatching) -> DataFrame:
 
 def theater_audience(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visit rows and distinct devices per catalog theater (strict venue attribution)."""
-    return attribution.theater_audience(_attributed(_m(spark, base_dir)))
+    m = _m(spark, base_dir)
+    return attribution.theater_audience(_attributed(m), m.catalog)
 
 
 def top_theaters_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five theaters with most devices in each state."""
     m = _m(spark, base_dir)
-    return attribution.top_theaters_by_state(attribution.theater_audience(_attributed(m)), m.catalog)
+    audience = attribution.theater_audience(_attributed(m), m.catalog)
+    return attribution.top_theaters_by_state(audience, m.catalog)
 
 
 def circuit_reach(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import matching, segments, venues
+from marquee.operators.joins import released_join_sides
 from marquee.plans.venue_matching import MatchParams, VenueMatching
 from marquee.plans.workspace import run_dir, stored
 from marquee.sinks.market_csv import write_markets
@@ -167,8 +168,9 @@ def run_segment_export(
 def _exported_segments(spark: SparkSession, base_dir: str, rule: str, **params) -> DataFrame:
     m = _matching(spark, base_dir, **params)
     out = run_dir(spark, "theater_segments")
-    write_segments(m.segments(rule), out)
-    return read_segments(spark, out)
+    with released_join_sides():
+        run_segment_export(m, f"{out}/lists", rule).coalesce(1).write.parquet(f"{out}/sizes")
+    return read_segments(spark, f"{out}/lists")
 
 
 def exported_theater_segments(spark: SparkSession, base_dir: str) -> DataFrame:

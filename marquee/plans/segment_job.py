@@ -30,6 +30,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from marquee.operators.joins import released_join_sides
 from marquee.plans.deliveries import deliver_week, weekly_changes
 from marquee.plans.reports import run_segment_export
 from marquee.plans.venue_matching import MatchParams, VenueMatching
@@ -68,13 +69,13 @@ def main(argv: list[str] | None = None) -> int:
         job = VenueMatching.from_text(spark, args.feed_a, args.feed_b, args.catalog, params)
     else:
         job = VenueMatching.from_landed(spark, args.landed, params)
-    if args.anchor:
-        for row in deliver_week(weekly_changes(job, args.anchor), args.out).collect():
-            print(f"{row.segment}\t{row.action}\t{row.devices}")
-        return 0
-    sizes = run_segment_export(job, args.out, args.rule, single_file=not args.multi_file)
-    for row in sizes.collect():
-        print(f"{row.segment}\t{row.devices}")
+    with released_join_sides():
+        if args.anchor:
+            sizes = deliver_week(weekly_changes(job, args.anchor), args.out)
+        else:
+            sizes = run_segment_export(job, args.out, args.rule, single_file=not args.multi_file)
+        for row in sizes.collect():
+            print(*row, sep="\t")
     return 0
 
 
