@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import strict_date
 from marquee.functions.fields import block_key
 from marquee.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_join
 from marquee.operators.venues import VENUE_KEY
@@ -112,6 +113,35 @@ def feed_overlap_venues(attributed: DataFrame) -> DataFrame:
     )
 
 
+def unified_visits(attributed: DataFrame) -> DataFrame:
+    """One row per visit, however many lines of either partner report it.
+
+    All reports of one device at one theater on one day are one visit.  Devices are compared in
+    lower case, since one partner upper-cases some; a theater is a (block, catalog_name), so its
+    spellings meet.  Lines without a valid date are left out.  ``reports_a`` and ``reports_b``
+    count the delivered lines behind the visit, a line landed twice once.
+    """
+    visit = ["device_key", "block", "catalog_name", "visit_date"]
+    reports = (
+        attributed.withColumn("visit_date", strict_date("date"))
+        .where(F.col("visit_date").isNotNull())
+        .withColumn("device_key", F.lower("device"))
+        .select(*visit, "feed", "src_file", "line_in_file")
+        .distinct()
+    )
+    return reports.groupBy(*visit).agg(
+        *[F.count_if(F.col("feed") == feed).alias(f"reports_{feed}") for feed in ("a", "b")]
+    )
+
+
+def visits_by_reporter(unified: DataFrame) -> DataFrame:
+    """(seen_by, visits): how many visits only partner A, only partner B or both reported."""
+    seen_by = (
+        F.when(F.col("reports_b") == 0, "a_only").when(F.col("reports_a") == 0, "b_only").otherwise("both")
+    )
+    return unified.groupBy(seen_by.alias("seen_by")).agg(F.count(F.lit(1)).alias("visits"))
+
+
 def same_theater_overlap(
     visits: DataFrame, best: DataFrame, *, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
@@ -212,10 +242,21 @@ def unmatched_feed_venues(venues: DataFrame, scores: DataFrame, best: DataFrame)
     )
 
 
+def state_key() -> F.Column:
+    """A visit's state in upper case without spaces around it."""
+    return F.upper(F.trim("state"))
+
+
+def daytype_key() -> F.Column:
+    """'weekday', 'weekend' or 'other'."""
+    low = F.lower("daytype")
+    return F.when(low.isin("weekday", "weekend"), low).otherwise(F.lit("other"))
+
+
 def segment_state_reach(matched: DataFrame) -> DataFrame:
     """Per segment and visited state (upper-cased, spaces trimmed): devices and visits."""
     return (
-        matched.withColumn("state_key", F.upper(F.trim("state")))
+        matched.withColumn("state_key", state_key())
         .groupBy("segment", "state_key")
         .agg(F.count_distinct("device").alias("devices"), F.count(F.lit(1)).alias("visits"))
     )
@@ -223,10 +264,8 @@ def segment_state_reach(matched: DataFrame) -> DataFrame:
 
 def segment_daytype_mix(matched: DataFrame) -> DataFrame:
     """Per segment, weekday / weekend / other visits and devices."""
-    low = F.lower("daytype")
-    key = F.when(low.isin("weekday", "weekend"), low).otherwise(F.lit("other"))
     return (
-        matched.withColumn("daytype_key", key)
+        matched.withColumn("daytype_key", daytype_key())
         .groupBy("segment", "daytype_key")
         .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("device").alias("devices"))
     )

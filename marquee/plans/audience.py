@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import (
     attribution,
+    buy_plan,
     calendar,
+    cohorts,
     lookalike,
     name_clusters,
     shared_audience,
     sketches,
 )
+from marquee.operators.joins import released_join_sides
 from marquee.plans.venue_matching import VenueMatching
-from marquee.plans.workspace import stored
+from marquee.plans.workspace import run_dir, stored
 
 # Anchor date of the weekly views when none is given.
 DEFAULT_ANCHOR = dt.date(2025, 8, 15)
@@ -98,9 +101,36 @@ def overlapping_theaters(spark: SparkSession, base_dir: str, n: int = 5) -> Data
     return shared_audience.theaters_sharing_audience(index, m.catalog.count(), n)
 
 
+def unified_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the visits of both partners as one table, beside how many each reported; return it."""
+    out = run_dir(spark, "unified_visits")
+    with released_join_sides():
+        unified = attribution.unified_visits(_attributed(_m(spark, base_dir)))
+        unified.write.parquet(f"{out}/visits")
+    visits = spark.read.parquet(f"{out}/visits")
+    attribution.visits_by_reporter(visits).write.parquet(f"{out}/visits_by_reporter")
+    return visits
+
+
+def theaters_to_buy(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` theaters that together reach the most devices, chosen one by one."""
+    sets = stored(buy_plan.devices_by_theaters(_attributed(_m(spark, base_dir))))
+    return buy_plan.theater_buy_plan(sets, n)
+
+
 # ---- segment mixes ------------------------------------------------------------------
 
 
+def cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices and visits for every combination of segment, state, day type and week."""
+    return cohorts.audience_cube(_m(spark, base_dir).matched("name"))
+
+
+def retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of each week's new visitors, how many come back in later weeks."""
+    return cohorts.cohort_retention(_m(spark, base_dir).matched("name"))
+
+
 def state_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices and visits per segment and visited state."""
     return attribution.segment_state_reach(_m(spark, base_dir).matched("name"))

@@ -252,3 +252,43 @@ SELECT threshold, coalesce(2 * tp / nullif(predicted + labelled, 0), 0) AS f1,
        tp / nullif(predicted, 0) AS precision, tp / nullif(labelled, 0) AS recall
 FROM counts ORDER BY f1 DESC, threshold LIMIT 1
 """
+
+# ---- visits of both partners, cohorts, combinations -----------------------------------
+
+UNIFIED_VISITS_SQL = ATTRIBUTED_VISITS_SQL + """
+SELECT lower(device) AS device_key, block, catalog_name, visit_date,
+       count(DISTINCT (src_file, line_no)) FILTER (WHERE feed = 'a') AS reports_a,
+       count(DISTINCT (src_file, line_no)) FILTER (WHERE feed = 'b') AS reports_b
+FROM attributed WHERE visit_date IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+AUDIENCE_CUBE_SQL = DATED_VISITS_SQL + """
+, features AS (
+  SELECT segment, device, upper(trim(state, ' ')) AS state_key,
+         CASE WHEN lower(daytype) IN ('weekday', 'weekend') THEN lower(daytype) ELSE 'other' END
+           AS daytype_key,
+         CAST(date_trunc('week', visit_date) AS DATE) AS week
+  FROM dated_matched WHERE visit_date IS NOT NULL
+)
+SELECT segment, state_key, daytype_key, week, count(DISTINCT device) AS devices, count(*) AS visits
+FROM features GROUP BY segment, CUBE (state_key, daytype_key, week)
+"""
+
+COHORT_RETENTION_SQL = DATED_VISITS_SQL + """
+, weeks AS (
+  SELECT DISTINCT segment, device, CAST(date_trunc('week', visit_date) AS DATE) AS week
+  FROM dated_matched WHERE visit_date BETWEEN DATE '2025-03-01' AND DATE '2025-08-31'
+), members AS (
+  SELECT *, min(week) OVER (PARTITION BY segment, device) AS cohort_week FROM weeks
+), cohorts AS (
+  SELECT segment, cohort_week, count(DISTINCT device) AS size FROM members GROUP BY 1, 2
+), listed AS (
+  SELECT *, CAST(unnest(range((DATE '2025-08-31' - cohort_week) // 7 + 1)) AS INTEGER) AS weeks_later
+  FROM cohorts
+)
+SELECT l.segment, l.cohort_week, weeks_later, count(m.device) AS devices,
+       count(m.device) / any_value(size) AS share
+FROM listed l LEFT JOIN members m
+  ON m.segment = l.segment AND m.cohort_week = l.cohort_week AND m.week = l.cohort_week + 7 * weeks_later
+GROUP BY 1, 2, 3
+"""

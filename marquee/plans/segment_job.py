@@ -19,7 +19,8 @@ Examples::
     python -m marquee.plans.segment_job --landed /data/landed --out /data/week --anchor 2025-08-15
 
 With ``--anchor`` it delivers one week instead: for each segment, the devices to add, keep and
-remove, comparing the seven days before that date with the seven days before those.
+remove, comparing the seven days before that date with the seven days before those.  With
+``--new-catalog`` it delivers the devices to add and remove when that catalog replaces the old one.
 """
 
 from __future__ import annotations
@@ -31,9 +32,15 @@ import sys
 from pyspark.sql import SparkSession
 
 from marquee.operators.joins import released_join_sides
-from marquee.plans.deliveries import deliver_week, weekly_changes
+from marquee.plans.deliveries import (
+    CATALOG_ACTIONS,
+    catalog_changes,
+    deliver_actions,
+    weekly_changes,
+)
 from marquee.plans.reports import run_segment_export
 from marquee.plans.venue_matching import MatchParams, VenueMatching
+from marquee.sources.lines import read_text_lines
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
@@ -51,9 +58,12 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--one-per-block", action="store_true")
     p.add_argument("--multi-file", action="store_true", help="let large segments use many files")
     p.add_argument("--anchor", type=dt.date.fromisoformat, help="deliver the week before this date")
+    p.add_argument("--new-catalog", help="deliver what this catalog file changes in the segments")
     args = p.parse_args(argv)
-    if args.anchor and (args.rule != "name" or args.multi_file):
-        p.error("--anchor selects visits by name and writes one file a list")
+    if args.anchor and args.new_catalog:
+        p.error("--anchor and --new-catalog are different deliveries")
+    if (args.anchor or args.new_catalog) and (args.rule != "name" or args.multi_file):
+        p.error("changes are found by name and written as one file a list")
     if args.text and not (args.feed_a and args.feed_b and args.catalog):
         p.error("--text needs --feed-a, --feed-b and --catalog")
     return args
@@ -71,7 +81,10 @@ def main(argv: list[str] | None = None) -> int:
         job = VenueMatching.from_landed(spark, args.landed, params)
     with released_join_sides():
         if args.anchor:
-            sizes = deliver_week(weekly_changes(job, args.anchor), args.out)
+            sizes = deliver_actions(weekly_changes(job, args.anchor), args.out)
+        elif args.new_catalog:
+            new_catalog = read_text_lines(spark, args.new_catalog, numbered=True)
+            sizes = deliver_actions(catalog_changes(job, new_catalog), args.out, CATALOG_ACTIONS)
         else:
             sizes = run_segment_export(job, args.out, args.rule, single_file=not args.multi_file)
         for row in sizes.collect():

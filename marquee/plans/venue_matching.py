@@ -85,6 +85,10 @@ class VenueMatching:
             self.tab_lines, self.pipe_lines, self.theater_lines, replace(self.params, **changes)
         )
 
+    def with_catalog(self, theater_lines: DataFrame) -> VenueMatching:
+        """The same visits and parameters with another catalog."""
+        return VenueMatching(self.tab_lines, self.pipe_lines, theater_lines, self.params)
+
     @property
     def spark(self) -> SparkSession:
         return self.tab_lines.sparkSession

@@ -213,7 +213,7 @@ def test_lists_of_a_week_and_of_one_theater(spark, tmp_path):
     changes = deliveries.weekly_changes(m, "2025-08-15")
     expected = {("x", "add"), (" y", "remove"), ("z", "keep")}
     assert {(r.device, r.action) for r in changes.where("segment = 'whole'").collect()} == expected
-    sizes = deliveries.deliver_week(changes, str(tmp_path / "week")).collect()
+    sizes = deliveries.deliver_actions(changes, str(tmp_path / "week")).collect()
     assert len(sizes) == 12 and {r.devices for r in sizes if r.segment == "group2"} == {0}
     (empty,) = (tmp_path / "week" / "group2" / "add").glob("part-*.csv")
     assert empty.read_text() == "device\n"
