@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import VISIT_SPAN
@@ -12,6 +10,12 @@ from marquee.operators.attribution import daytype_key, state_key
 from marquee.operators.calendar import dated
 
 CUBE_FEATURES = ("state_key", "daytype_key", "week")
+# Orders of the features in which each of their subsets comes first once.
+CUBE_ORDERS = {
+    ("state_key", "daytype_key", "week"): (0, 1, 2, 3),
+    ("daytype_key", "week", "state_key"): (1, 2),
+    ("week", "state_key", "daytype_key"): (1, 2),
+}
 
 
 def monday(day: Column | str) -> Column:
@@ -59,8 +63,9 @@ def audience_cube(matched: DataFrame) -> DataFrame:
     """Devices and visits of each segment for every combination of state, day type and week.
 
     A null feature stands for all its values, so the row without any is the whole segment.
-    Visits without a valid date are left out.  Each device is reduced to one row per combination
-    before devices are counted, so no count has to compare devices.
+    Visits without a valid date are left out.  A device's rows lie together, in an order that
+    shows which of them is its first in a combination, so no copies of rows are moved for the
+    eight subsets of features.
     """
     visits = dated(matched).select(
         "segment",
@@ -70,13 +75,20 @@ def audience_cube(matched: DataFrame) -> DataFrame:
         monday("visit_date").alias("week"),
     )
     columns = ["segment", "device", *CUBE_FEATURES]
-    finest = visits.groupBy(*columns).agg(F.count(F.lit(1)).alias("visits"))
-    subsets = [
-        ["segment", "device", *features]
-        for size in range(len(CUBE_FEATURES) + 1)
-        for features in combinations(CUBE_FEATURES, size)
-    ]
-    per_device = finest.groupingSets(subsets, *columns).agg(F.sum("visits").alias("visits"))
-    return per_device.groupBy("segment", *CUBE_FEATURES).agg(
-        F.count(F.lit(1)).alias("devices"), F.sum("visits").alias("visits")
+    finest = visits.groupBy(*columns).agg(F.count(F.lit(1)).alias("visits")).repartition("segment", "device")
+    parts = []
+    for order, sizes in CUBE_ORDERS.items():
+        rows = Window.partitionBy("segment", "device").orderBy(*order)
+        for size in sizes:
+            chosen = order[:size]
+            values = F.struct(F.lit(0), *chosen)
+            first = (~values.eqNullSafe(F.lag(values).over(rows))).cast("long").alias("first")
+            shown = [F.when(F.lit(c in chosen), F.col(c)).alias(c) for c in CUBE_FEATURES]
+            parts.append(F.struct(*shown, first))
+    names = [f"_part{i}" for i in range(len(parts))]
+    marked = finest.select("segment", "visits", *[part.alias(name) for part, name in zip(parts, names, strict=True)])
+    return (
+        marked.select("segment", "visits", F.inline(F.array(*names)))
+        .groupBy("segment", *CUBE_FEATURES)
+        .agg(F.sum("first").alias("devices"), F.sum("visits").alias("visits"))
     )
