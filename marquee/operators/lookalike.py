@@ -40,9 +40,8 @@ def lookalike_devices(
     places = visits.groupBy("device", block_key("city", "state").alias("block")).agg(
         F.count(F.lit(1)).alias("visits")
     )
-    tagged = bounded_join(places, members, ["device"], "left", salt_by=["block"]).withColumn(
-        "member", F.coalesce("member", F.lit(False))
-    )
+    # A device has one row per block at most, so no device needs its own copies of the members.
+    tagged = places.join(members, "device", "left").withColumn("member", F.coalesce("member", F.lit(False)))
     affinity = tagged.groupBy("block").agg(
         (F.count_if("member") / F.count(F.lit(1))).alias("affinity")
     )

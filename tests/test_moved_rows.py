@@ -4,6 +4,8 @@ from collections import defaultdict
 from itertools import product
 
 from marquee.operators.cohorts import audience_cube
+from marquee.operators.joins import bounded_join
+from marquee.operators.lookalike import lookalike_devices
 
 
 def plan_of(df, capsys) -> str:
@@ -27,3 +29,14 @@ def test_cube_counts_devices_without_copies_of_their_rows(spark, capsys):
     found = {(r.state_key, r.daytype_key, r.week and str(r.week)): (r.devices, r.visits) for r in cube.collect()}
     assert found == {key: (len(devices[key]), visits[key]) for key in visits}
     assert "Expand" not in plan_of(cube, capsys)
+
+
+def test_lookalikes_do_not_copy_the_members_of_a_large_segment(spark, monkeypatch, capsys):
+    monkeypatch.setitem(bounded_join.__kwdefaults__, "max_broadcast_rows", 0)
+    rows = [("m1", "Troy"), ("m2", "Troy"), ("x", "Troy"), ("x", "Troy"), ("y", "Rome"), ("y", "Rome")]
+    visits = spark.createDataFrame([(*row, "NY") for row in rows], "device string, city string, state string")
+    segments = spark.createDataFrame([("group1", "m1"), ("group1", "m2")], "segment string, device string")
+    found = lookalike_devices(visits, segments)
+    assert [(r.device, round(r.score, 3), r.visits) for r in found.collect()] == [("x", 0.667, 2)]
+    copied = [line for line in plan_of(found, capsys).splitlines() if "Generate explode" in line]
+    assert copied and not any("device" in line for line in copied)
