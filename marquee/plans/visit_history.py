@@ -29,6 +29,8 @@ VISIT_COLUMNS = (
     "feed string, device string, visit_date date, daytype string, name string, city string, "
     "state string, os string, lines bigint, first_received timestamp"
 )
+# So many tasks share the visits of one day, unless there are fewer tasks.
+DAY_PARTS = 8
 DELIVERY_COLUMNS = VISIT_COLUMNS + ", delivery_day date"
 QUARANTINE_COLUMNS = (
     "source string, src_file string, line_no bigint, fields int, reason string, line string, "
@@ -36,17 +38,32 @@ QUARANTINE_COLUMNS = (
 )
 
 
+def _dealt(visits: DataFrame, day: str) -> DataFrame:
+    """``visits`` moved once, so that those of a key and day lie together, and each day in few tasks.
+
+    The added column ``part`` follows from the key.  Grouping by it as well needs no other move.
+    """
+    part = F.pmod(F.xxhash64(*VISIT_KEY), F.lit(DAY_PARTS)).alias("part")
+    return visits.select("*", part).repartition(day, "part")
+
+
 def delivered_visits(visits: DataFrame) -> DataFrame:
     """Dated visits per delivery day, with the lines that report them and their first landing.
 
     A line counts once however often its file landed; repeats within a file and in other
     files count again.
     """
-    lines = dated(visits).groupBy(*VISIT_KEY, "src_file", "line_no").agg(
-        F.min("received_at").alias("received_at")
+    key = [*VISIT_KEY, "delivery_day", "part"]
+    columns = [*VISIT_KEY, "src_file", "line_no", "received_at", delivery_day("src_file").alias("delivery_day")]
+    lines = (
+        _dealt(dated(visits).select(*columns), "delivery_day")
+        .groupBy(*key, "src_file", "line_no")
+        .agg(F.min("received_at").alias("received_at"))
     )
-    return lines.groupBy(*VISIT_KEY, delivery_day("src_file").alias("delivery_day")).agg(
-        F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("first_received")
+    return (
+        lines.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("first_received"))
+        .drop("part")
     )
 
 
@@ -71,10 +88,9 @@ class VisitHistory:
         self.root = root.rstrip("/")
 
     def _replace(self, rows: DataFrame, table: str, day: str, *order: str) -> None:
-        # One task writes a day, or several a large one; only the days in ``rows`` change.
+        # Few tasks write a day; only the days in ``rows`` change.
         (
-            rows.hint("rebalance", day)
-            .sortWithinPartitions(day, *order)
+            rows.sortWithinPartitions(day, *order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(day)
@@ -95,16 +111,18 @@ class VisitHistory:
             of_days = delivery_day("src_file").isin(*days)
             tab_lines, pipe_lines = tab_lines.where(of_days), pipe_lines.where(of_days)
         visits = src.stack_visits(src.parse_feed_a(tab_lines), src.parse_feed_b(pipe_lines))
-        self._replace(quarantined(tab_lines, pipe_lines), "quarantine", "delivery_day")
+        rejected = quarantined(tab_lines, pipe_lines).hint("rebalance", "delivery_day")
+        self._replace(rejected, "quarantine", "delivery_day")
         # In order of visit days, so that a rebuild skips the parts that hold none of its days.
         self._replace(delivered_visits(visits), "deliveries", "delivery_day", "visit_date")
         deliveries = self._read("deliveries", DELIVERY_COLUMNS)
         taken = deliveries if days is None else deliveries.where(F.col("delivery_day").isin(*days))
         touched = sorted(r.visit_date for r in taken.select("visit_date").distinct().collect())
         merged = (
-            deliveries.where(F.col("visit_date").isin(*touched))
-            .groupBy(*VISIT_KEY)
+            _dealt(deliveries.where(F.col("visit_date").isin(*touched)), "visit_date")
+            .groupBy(*VISIT_KEY, "part")
             .agg(F.sum("lines").alias("lines"), F.min("first_received").alias("first_received"))
+            .drop("part")
         )
         self._replace(merged, "visits", "visit_date")
         return touched

@@ -6,6 +6,7 @@ from itertools import product
 from marquee.operators.cohorts import audience_cube
 from marquee.operators.joins import bounded_join
 from marquee.operators.lookalike import lookalike_devices
+from marquee.plans.visit_history import delivered_visits
 
 
 def plan_of(df, capsys) -> str:
@@ -40,3 +41,12 @@ def test_lookalikes_do_not_copy_the_members_of_a_large_segment(spark, monkeypatc
     assert [(r.device, round(r.score, 3), r.visits) for r in found.collect()] == [("x", 0.667, 2)]
     copied = [line for line in plan_of(found, capsys).splitlines() if "Generate explode" in line]
     assert copied and not any("device" in line for line in copied)
+
+
+def test_delivered_visits_are_moved_once(spark, capsys):
+    columns = "feed string, device string, date string, daytype string, name string, city string, state string, os string"
+    visit = ("a", "d1", "2025-08-04", "weekday", "Plaza", "Troy", "NY", None)
+    lines = [(*visit, f"a/dt=2025-08-0{day}/f", line, None) for day, line in [(5, 1), (5, 1), (5, 2), (6, 1)]]
+    found = delivered_visits(spark.createDataFrame(lines, f"{columns}, src_file string, line_no long, received_at timestamp"))
+    assert plan_of(found, capsys).count("Exchange hashpartitioning") == 1
+    assert sorted((str(r.delivery_day), r.lines) for r in found.collect()) == [("2025-08-05", 2), ("2025-08-06", 1)]
