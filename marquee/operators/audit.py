@@ -71,12 +71,13 @@ def delivery_load_audit(landed: DataFrame) -> DataFrame:
     )
 
 
-def dedup_landed_lines(landed: DataFrame) -> DataFrame:
+def dedup_landed_lines(landed: DataFrame, *parts: str) -> DataFrame:
     """One row per delivered line (feed, src_file, line_no), keeping its first landing.
 
     ``received_at`` is the least non-null landing time of the copies (null if
     all are null) and ``line`` the text of that copy.  Applying it to its own
-    output changes nothing.
+    output changes nothing.  ``parts`` names columns that follow from file and line
+    number; lines that already lie together by them are not moved again.
     """
     first = F.min(
         F.struct(
@@ -86,7 +87,7 @@ def dedup_landed_lines(landed: DataFrame) -> DataFrame:
         )
     )
     return (
-        landed.groupBy("feed", "src_file", "line_no")
+        landed.groupBy("feed", "src_file", "line_no", *parts)
         .agg(first.alias("_c"))
         .select(
             "feed",

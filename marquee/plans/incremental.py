@@ -2,9 +2,9 @@
 
 The membership table holds one row per (segment, device) with the first landing
 time of a selected visit and the number of selected visit lines.  Beside it, the state
-holds for each delivery day (the day is in the file path, ``dt=YYYY-MM-DD``) the first
-landing and line count of each (feed, name, device), with repeated landings of a line
-removed, and the names that the day's venues are accepted under.
+holds for each delivery day (the day is in the file path, ``dt=YYYY-MM-DD``) the landing
+time, venue and device of each visit, with repeated landings of a line removed, and the
+names that the day's venues are accepted under.
 
 Merging a day computes the rows of the devices that it touches and carries all others
 over: devices seen on that day, and those seen at a venue name whose acceptance the day
@@ -24,9 +24,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.fields import block_key
 from marquee.functions.names import DEFAULT_THRESHOLD
 from marquee.operators import matching, venues
 from marquee.operators.audit import dedup_landed_lines
+from marquee.operators.joins import bounded_join, released_join_sides
 from marquee.sources import lines as src
 
 MEMBERSHIP_SCHEMA = "segment string, device string, first_received timestamp, selected_visits bigint"
@@ -37,6 +39,12 @@ STATE_SCHEMAS = {
 }
 # Lines whose path carries no delivery day are merged with the earliest step.
 UNDATED = dt.date(1900, 1, 1)
+# So many tasks share the lines of one delivery day, unless there are fewer tasks.
+DAY_PARTS = 8
+# Touched devices are known by a hash.  If two devices share one, both are computed anew.
+DEVICE_HASH = "xxhash64(device) AS device_hash"
+# So many hashes, of 8 bytes each, may be broadcast.
+MAX_TOUCHED = 5_000_000
 
 
 def delivery_day(src_file) -> F.Column:
@@ -45,6 +53,12 @@ def delivery_day(src_file) -> F.Column:
     return F.coalesce(day, F.lit(UNDATED))
 
 
+def _of_devices(rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
+    """``rows`` of the ``touched`` devices, or of all others, without moving ``rows`` if the devices fit a broadcast."""
+    hashed = rows.selectExpr("*", DEVICE_HASH)
+    return bounded_join(hashed, touched, ["device_hash"], how, max_broadcast_rows=MAX_TOUCHED, salts=1).drop("device_hash")
+
+
 class SegmentMembership:
     """A persistent membership table under ``root``, merged one step at a time."""
 
@@ -166,32 +180,37 @@ class SegmentMembership:
     def _write_state(self, tab_lines: DataFrame, pipe_lines: DataFrame, days: list[dt.date], step: int) -> None:
         """Parse and match the lines of ``days`` and store what membership needs of them."""
         day = delivery_day("src_file")
-        landed = (
-            tab_lines.where(day.isin(*days)).withColumn("feed", F.lit("a"))
-            .unionByName(pipe_lines.where(day.isin(*days)).withColumn("feed", F.lit("b")))
-        )
-        lines = dedup_landed_lines(landed)
+        part = F.pmod(F.xxhash64("src_file", "line_no"), F.lit(DAY_PARTS))
+
+        def delivered(landed: DataFrame, feed: str) -> DataFrame:
+            of_days = landed.where(day.isin(*days)).select("*", F.lit(feed).alias("feed"), day.alias("day"), part.alias("part"))
+            return dedup_landed_lines(of_days.repartition("day", "part"), "day", "part").drop("feed")
+
         visits = src.stack_visits(
-            src.parse_feed_a(lines.where(F.col("feed") == "a").drop("feed")),
-            src.parse_feed_b(lines.where(F.col("feed") == "b").drop("feed")),
-        ).withColumn("day", day)
-        stats = visits.groupBy("day", "feed", "name", "device").agg(
-            F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("lines")
+            src.parse_feed_a(delivered(tab_lines, "a")), src.parse_feed_b(delivered(pipe_lines, "b"))
         )
-        scores = matching.name_scores(venues.feed_venues(visits), self.tiers)
-        matches = matching.best_matches(scores, self.threshold)
         venue = ["feed", "name", "city", "state"]
-        accepted = (
-            visits.select("day", *venue)
-            .distinct()
-            .join(matches.select("segment", *venue), venue)
-            .select("day", "feed", "segment", "name")
-            .distinct()
+        stats = visits.select(
+            day.alias("day"),
+            *venue,
+            "device",
+            F.col("received_at").alias("first_received"),
+            F.lit(1).cast("long").alias("lines"),
         )
         # Days lie together in the files, so that later steps skip the rest of them.
-        by_day = stats.hint("rebalance", "day").sortWithinPartitions("day")
-        by_day.write.mode("overwrite").parquet(self._path("name_stats", step))
-        accepted.write.mode("overwrite").parquet(self._path("accepted", step))
+        path = self._path("name_stats", step)
+        stats.sortWithinPartitions("day").write.mode("overwrite").parquet(path)
+        visited = self.spark.read.schema(stats.schema).parquet(path).select("day", *venue).distinct()
+        with released_join_sides():
+            places = visited.select(*venue, block_key("city", "state").alias("block")).distinct()
+            scores = matching.name_scores(places, self.tiers)
+            matches = matching.best_matches(scores, self.threshold)
+            accepted = (
+                visited.join(matches.select("segment", *venue), venue)
+                .select("day", "feed", "segment", "name")
+                .distinct()
+            )
+            accepted.write.mode("overwrite").parquet(self._path("accepted", step))
 
     def _upsert(
         self, last: int | None, step: int, before: dict[dt.date, int], after: dict[dt.date, int], days: list[dt.date]
@@ -205,21 +224,24 @@ class SegmentMembership:
             .groupBy(*venue_name)
             .agg(F.bool_or("after").alias("now"), F.bool_or(~F.col("after")).alias("earlier"))
         )
-        stats, accepted = self._state("name_stats", after), names.where("now").select(*venue_name)
-        members = self._members(last)
-        if last is not None:
-            switched = names.where("now != earlier")
-            replaced = {day: before[day] for day in days if day in before}
-            touched = (
-                self._state("name_stats", {day: after[day] for day in days}).select("device")
-                .unionByName(self._state("name_stats", replaced).select("device"))
-                .unionByName(stats.join(switched, ["feed", "name"], "left_semi").select("device"))
-                .distinct()
+        accepted = names.where("now").select(*venue_name)
+        stats, members = self._state("name_stats", after), self._members(last)
+        with released_join_sides():
+            if last is not None:
+                switched = names.where("now != earlier").select("feed", "name").distinct()
+                replaced = {day: before[day] for day in days if day in before}
+                touched = (
+                    self._state("name_stats", {day: after[day] for day in days}).selectExpr(DEVICE_HASH)
+                    .unionByName(self._state("name_stats", replaced).selectExpr(DEVICE_HASH))
+                    .unionByName(
+                        bounded_join(stats, switched, ["feed", "name"], "left_semi", salt_by=["device"]).selectExpr(DEVICE_HASH)
+                    )
+                    .distinct()
+                )
+                stats = _of_devices(stats, touched, "left_semi")
+                members = _of_devices(members, touched, "left_anti")
+            rows = bounded_join(stats, accepted, ["feed", "name"], salt_by=["device"]).groupBy("segment", "device").agg(
+                F.min("first_received").alias("first_received"),
+                F.sum("lines").cast("long").alias("selected_visits"),
             )
-            stats = stats.join(touched, "device", "left_semi")
-            members = members.join(touched, "device", "left_anti")
-        rows = stats.join(accepted, ["feed", "name"]).groupBy("segment", "device").agg(
-            F.min("first_received").alias("first_received"),
-            F.sum("lines").cast("long").alias("selected_visits"),
-        )
-        members.unionByName(rows).write.mode("overwrite").parquet(self._path("members", step))
+            members.unionByName(rows).write.mode("overwrite").parquet(self._path("members", step))

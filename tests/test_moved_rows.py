@@ -6,6 +6,7 @@ from itertools import product
 from marquee.operators.cohorts import audience_cube
 from marquee.operators.joins import bounded_join
 from marquee.operators.lookalike import lookalike_devices
+from marquee.plans import incremental
 from marquee.plans.visit_history import delivered_visits
 
 
@@ -50,3 +51,12 @@ def test_delivered_visits_are_moved_once(spark, capsys):
     found = delivered_visits(spark.createDataFrame(lines, f"{columns}, src_file string, line_no long, received_at timestamp"))
     assert plan_of(found, capsys).count("Exchange hashpartitioning") == 1
     assert sorted((str(r.delivery_day), r.lines) for r in found.collect()) == [("2025-08-05", 2), ("2025-08-06", 1)]
+
+
+def test_rows_of_touched_devices_are_found_without_moving_the_others(spark, capsys):
+    rows = spark.createDataFrame([("d1", 1), ("d2", 2), ("d2", 3)], "device string, lines long")
+    touched = rows.where("lines = 2").selectExpr(incremental.DEVICE_HASH)
+    for how, expected in (("left_semi", [2, 3]), ("left_anti", [1])):
+        found = incremental._of_devices(rows, touched, how)
+        assert found.columns == rows.columns and sorted(r.lines for r in found.collect()) == expected
+        assert "Exchange hashpartitioning" not in plan_of(found, capsys)
