@@ -67,10 +67,16 @@ def mix_sources(spark, docs, sf_dir):
 def pack_sequences(spark, docs, sf_dir):
     """The token ids of each piece of each document and its place in the training sequences.
 
-    Sequences follow the mixed order; ``packing.packed_sequences`` joins their ids.
+    Best fit runs over the pieces of all documents, and the sequences are numbered so that their
+    sources follow the mixed order; ``packing.packed_sequences`` joins their ids.
     """
-    pieces = packing.token_pieces(docs, packing.vocabulary_file(), carried=("corpus_row", "mix_slot", "mix_place"))
-    return packing.placed_in_order(pieces).drop("mix_slot", "mix_place")
+    carried = ("corpus_row", "source", "mix_slot", "mix_place")
+    pieces = saved(packing.token_pieces(docs, packing.vocabulary_file(), carried=carried), "token_pieces")
+    packed = packing.placed_in_order(_by_row(pieces.drop("ids")))
+    places = saved(packed.select("corpus_row", "piece", "sequence_id", "offset"), "places")
+    return sized_join(pieces.drop(*carried[1:]), places, ["corpus_row", "piece"]).select(
+        "doc_id", "piece", "start", "length", "ids", "corpus_row", "sequence_id", "offset"
+    )
 
 
 STAGES = [

@@ -19,15 +19,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.llm.tables import read_table, saved
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 RANK_SHARDS = 64
-# So many slots of a mixed corpus are packed together, in one task.
-STRETCH_SLOTS = 8
+# About so many packed sequences are put in order together, in one task.
+ORDERED_TOGETHER = 500
 
 # How the public byte-level BPE vocabulary splits text before it merges bytes.
 SPLIT_PATTERN = (
@@ -164,53 +163,53 @@ def placed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     )
 
 
-def fit_near(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """(sequence, offset) of each piece by best fit, longest first.
+def order_like(corpus: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+    """The place of each sequence in an order whose sources run as in the corpus.
 
-    Sequences are numbered by the mean place of their tokens in the order of ``lengths``.
+    Both hold tokens by source: ``corpus`` those of equal parts of the mixed corpus, one
+    after the other, and ``sequences`` those of as many sequences.  The next sequence is
+    always the one that brings the sums of all sources closest to the corpus.
     """
-    rooms: list[tuple[int, int]] = []
-    sequence, offset = np.empty((2, len(lengths)), np.int64)
-    opened = 0
-    for i in np.argsort(-lengths, kind="stable"):
-        length = int(lengths[i])
-        at = bisect_left(rooms, (length, 0))
-        if at < len(rooms):
-            room, sequence[i] = rooms.pop(at)
-        else:
-            room, sequence[i] = capacity, opened
-            opened += 1
-        offset[i] = capacity - room
-        if room > length:
-            insort(rooms, (room - length, int(sequence[i])))
-    middle = np.cumsum(lengths) - lengths / 2
-    centre = np.bincount(sequence, lengths * middle) / np.bincount(sequence, lengths)
-    number = np.empty(opened, np.int64)
-    number[np.argsort(centre, kind="stable")] = np.arange(opened)
-    return number[sequence], offset
+    place = np.empty(len(sequences), np.int64)
+    size = (sequences**2).sum(axis=1)
+    ahead = np.zeros(sequences.shape[1])
+    for turn, part in enumerate(corpus):
+        ahead -= part
+        best = np.argmin(size + 2 * (sequences @ ahead))
+        ahead += sequences[best]
+        size[best] = np.inf
+        place[best] = turn
+    return place
 
 
 def placed_in_order(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` with sequence_id and offset, where sequence_id follows the mixed corpus.
+    """``pieces`` as ``placed`` packs them, with sequences numbered along the mixed corpus.
 
-    Needs mix_slot and mix_place of each piece's document, piece and length.  Stretches of
-    ``STRETCH_SLOTS`` slots are packed on their own, so a piece stays near its slot, at the
-    cost of about one sequence in each stretch that is not full.  Ids grow along the corpus, with
-    gaps between stretches.
+    Needs a saved table that also has the source, mix_slot and mix_place of each piece's
+    document.  Best fit runs over all pieces; only the numbers of the sequences change.  Every
+    n-th sequence goes to one of n groups, each a small picture of the corpus, and a group's
+    sequences share out the numbers that it had, so that its sources run as in the mixed order.
     """
+    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    groups = 1 + tokens // (capacity * ORDERED_TOGETHER)
 
-    def place(table: pa.Table) -> pa.Table:
-        slot, start, piece, length = (
-            table.column(c).to_numpy() for c in ("mix_slot", "mix_place", "piece", "length")
+    def number(table: pa.Table) -> pa.Table:
+        slot, start, piece, length, packed = (
+            table.column(c).to_numpy() for c in ("mix_slot", "mix_place", "piece", "length", "sequence_id")
         )
+        source = pd.factorize(table.column("source").to_pandas(), use_na_sentinel=False)[0]
+        ids, sequence = np.unique(packed, return_inverse=True)
         order = np.lexsort((piece, start, slot))
-        sequence, offset = np.empty((2, len(order)), np.int64)
-        sequence[order], offset[order] = fit_near(length[order], capacity)
-        sequence += slot // STRETCH_SLOTS << 32
-        return table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
-
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return pieces.groupBy(F.floor(F.col("mix_slot") / STRETCH_SLOTS)).applyInArrow(place, schema)
+        middle = np.cumsum(length[order]) - length[order] / 2
+        part = (middle * len(ids) / length.sum()).astype(np.int64)
+        corpus, sequences = np.zeros((2, len(ids), source.max() + 1))
+        np.add.at(corpus, (part, source[order]), length[order])
+        np.add.at(sequences, (sequence, source), length)
+        numbers = ids[order_like(corpus, sequences)][sequence]
+        return table.set_column(table.column_names.index("sequence_id"), "sequence_id", pa.array(numbers))
+
+    packed = placed(pieces, capacity)
+    return packed.groupBy(F.col("sequence_id") % groups).applyInArrow(number, packed.schema)
 
 
 def packed_sequences(pieces: DataFrame) -> DataFrame:

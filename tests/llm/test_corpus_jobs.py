@@ -317,8 +317,34 @@ def test_first_sequences_keep_the_source_weights(spark, monkeypatch):
         for p in pieces:
             tokens[sources[p.doc_id]] += p.length * (p.sequence_id in first)
         assert tokens["short"] / tokens.total() == pytest.approx(weights["short"] / sum(weights.values()), abs=0.04)
-    stretches = {i >> 32 for i in ids}
-    assert len(ids) <= sum(p.length for p in pieces) / packing.SEQUENCE_TOKENS + len(stretches)
+    plan = packing.plan_places(Counter(p.length for p in pieces), packing.SEQUENCE_TOKENS)
+    assert len(ids) == max(first + used for _, _, used, first, _ in plan)
+
+
+def test_whole_corpus_fills_as_few_sequences_as_it_can(spark, monkeypatch):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    monkeypatch.setattr(mixing, "BLOCK_CHARS", 2000)
+    monkeypatch.setattr(packing, "ORDERED_TOGETHER", 20)
+    rows = [(i, " ".join(words(i, 900 if i % 6 == 0 else 60)), None if i % 6 == 0 else "short") for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("corpus_row", F.col("doc_id"))
+    mixed = pipeline.mix_sources(spark, table, "").cache()
+    pieces = pipeline.pack_sequences(spark, mixed, "").collect()
+    needed = -(-sum(p.length for p in pieces) // packing.SEQUENCE_TOKENS)
+    assert needed > 3 * packing.ORDERED_TOGETHER
+    assert {p.sequence_id for p in pieces} == set(range(needed))
+    # Any part of the sequences has the sources of the same part of the mixed corpus.
+    lengths = Counter()
+    for p in pieces:
+        lengths[p.doc_id] += p.length
+    order = [r.doc_id for r in mixed.orderBy("mix_slot", "mix_place").select("doc_id").collect()]
+    for part in (0.1, 0.3, 0.5, 0.8):
+        packed = sum(p.length for p in pieces if p.doc_id % 6 and p.sequence_id < part * needed)
+        read = short = 0
+        for i in order:
+            if read < part * lengths.total():
+                read += lengths[i]
+                short += lengths[i] * (i % 6 > 0)
+        assert packed / read == pytest.approx(short / read, abs=0.04)
 
 
 def test_packed_sequences_decode_to_their_documents(spark, docs, odd_texts):
